@@ -1,0 +1,22 @@
+"""Synthetic stand-ins for the cart and catalog tables, in the reference generators' ranges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventkit.sources import synth
+
+SYNTH_ROWS = 1_000_000
+SYNTH_SEED = 7
+SYNTH_SOURCE_PREFIX = "kafka"
+
+
+def synth_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded table of one million cart events with removals and a source prefix."""
+    return synth.synth_cart_events(spark, SYNTH_ROWS, SYNTH_SEED, removals=True,
+                                   source_prefix=SYNTH_SOURCE_PREFIX)
+
+
+def synth_catalog_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded table of one million product views."""
+    return synth.synth_catalog_events(spark, SYNTH_ROWS, SYNTH_SEED)

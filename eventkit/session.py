@@ -74,3 +74,28 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Operators that run caller Python (pandas functions, stateful processors) pickle
+    references to this package; on a cluster the package would normally be shipped with
+    --py-files, and this does the same from inside the session. The archive is written to
+    a fresh folder under the work root.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_eventkit_shipped", False):
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_dir(spark, "package").replace("file:", "", 1)
+    archive = os.path.join(target, "eventkit.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._eventkit_shipped = True

@@ -324,3 +324,6 @@ def cart_partition_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart row spread evenly over partitions, whatever the user skew."""
     return layout.rebalance(cart_events(spark, data_dir), LAYOUT_PARTITIONS)
+
+
+CART_PARTITION_CUSTOM_SQL = "SELECT *, 7 AS partition_id FROM cart_events"

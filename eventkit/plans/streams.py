@@ -257,3 +257,25 @@ def payload_relay(spark: SparkSession, data_dir: str, root: str | None = None,
     if bootstrap_servers:
         return spark.createDataFrame([], RELAYED_SCHEMA)
     return read_batches(spark, f"{root}/{RENDERED_TOPIC}").select(*[f.name for f in RELAYED_SCHEMA])
+
+
+WINDOW_COUNT_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
+                                    T.StructField("window_end", T.TimestampType()),
+                                    T.StructField("events", T.LongType())])
+REGISTRATION_COUNT_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
+                                          T.StructField("window_end", T.TimestampType()),
+                                          T.StructField("registrations", T.LongType())])
+
+
+def cart_tumbling_counts_stream(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """3-second cart event counts on a stream with a 500 ms watermark on event time; each
+    window is written once, after the watermark passes its end."""
+    out = jobs.windowed_counts(events.select("seq", "ts"), "ts", 3, 0.5)
+    return _to_sink(spark, out, root, WINDOW_COUNT_SCHEMA)
+
+
+def registrations_tumbling_stream(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """3-second registration counts on a server-event stream with a 1 s watermark."""
+    out = jobs.windowed_counts(events.select("seq", "event_type", "ts"), "ts", 3, 1.0,
+                               cond=F.col("event_type") == "registered", name="registrations")
+    return _to_sink(spark, out, root, REGISTRATION_COUNT_SCHEMA)

@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -43,7 +44,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the runtime-changeable settings on an existing session (timezone stays the caller's)."""
     for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.streaming.stateStore.providerClass"):
+                "spark.sql.streaming.stateStore.providerClass",
+                "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"):
         try:
             spark.conf.set(key, DEFAULT_CONF[key])
         except Exception:  # some settings are static on managed clusters

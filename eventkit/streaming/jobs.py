@@ -113,19 +113,33 @@ def window_count_firings(events: DataFrame, time_col: str, size_seconds: float,
 def interval_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                   lower_seconds: float, upper_seconds: float, delay_seconds: float,
                   inclusive: bool = False) -> DataFrame:
-    """Stream-stream interval join on equal non-null key; the watermarks and the time bounds
-    let Spark drop join state that can no longer match. Columns prefixed l_ and r_."""
-    def side(df: DataFrame, time_col: str, prefix: str) -> DataFrame:
+    """Stream-stream interval join on equal non-null key. Columns prefixed l_ and r_.
+
+    Time is cut into buckets as wide as the interval and the bucket joins the equality key
+    (each left row is copied to the at most two buckets its interval touches), so the join
+    state is looked up per (key, bucket) and a busy key never forms one long list. The
+    watermarks and the time bounds let Spark drop join state that can no longer match.
+    """
+    lo_us = int(round(lower_seconds * 1_000_000))
+    hi_us = int(round(upper_seconds * 1_000_000))
+    width = max(hi_us - lo_us, 1)
+
+    def side(df: DataFrame, time_col: str, prefix: str, bucket: Column) -> DataFrame:
         d = df.where(F.col(key).isNotNull()).withWatermark(time_col, _interval(delay_seconds))
-        d = d.dropDuplicates(["seq", time_col])
+        d = d.dropDuplicates(["seq", time_col]).withColumn("_bucket", bucket)
         return d.select(*[F.col(c).alias(prefix + c) for c in d.columns])
 
+    lt_us = F.unix_micros(F.col(left_time))
+    l_side = side(left, left_time, "l_", F.explode(F.sequence(F.floor((lt_us + lo_us) / width),
+                                                               F.floor((lt_us + hi_us) / width))))
+    r_side = side(right, right_time, "r_", F.floor(F.unix_micros(F.col(right_time)) / width))
     lt, rt = F.col(f"l_{left_time}"), F.col(f"r_{right_time}")
-    lo = F.expr(f"INTERVAL {int(round(lower_seconds * 1000))} MILLISECONDS")
-    hi = F.expr(f"INTERVAL {int(round(upper_seconds * 1000))} MILLISECONDS")
+    lo = F.expr(f"INTERVAL {lo_us // 1000} MILLISECONDS")
+    hi = F.expr(f"INTERVAL {hi_us // 1000} MILLISECONDS")
     bounds = ((rt >= lt + lo) & (rt <= lt + hi)) if inclusive else ((rt > lt + lo) & (rt < lt + hi))
-    return side(left, left_time, "l_").join(
-        side(right, right_time, "r_"), (F.col(f"l_{key}") == F.col(f"r_{key}")) & bounds)
+    joined = l_side.join(r_side, (F.col(f"l_{key}") == F.col(f"r_{key}"))
+                         & (F.col("l__bucket") == F.col("r__bucket")) & bounds)
+    return joined.drop("l__bucket", "r__bucket")
 
 
 def window_join(left: DataFrame, right: DataFrame, key: str, time_col: str, size_seconds: float

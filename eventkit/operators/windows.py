@@ -104,7 +104,9 @@ def session_ids(df: DataFrame, ts: str, gap_seconds: float, keys: Sequence[str]
         *part, "_first_new",
         F.coalesce(F.sum(F.col("_nbrk") + F.col("_first_new")).over(ws), F.lit(0)).alias("_off"))
     joined = base.join(offsets, on=part, how="inner")
-    w_run = Window.partitionBy(*part).orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame gives rows with equal times the same number, whichever of them the
+    # lag window saw first.
+    w_run = Window.partitionBy(*part).orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
     return joined.select(
         *[F.col(c) for c in df.columns],
         (F.col("_off") + F.col("_first_new") + F.sum("_brk").over(w_run)).cast("bigint").alias(name))

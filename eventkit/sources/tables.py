@@ -90,17 +90,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
-    """Read a folder (or single file) of a table's Parquet files as a stream."""
+    """Read a table's Parquet files as a stream: a folder of files (new files are picked up
+    as they arrive, oldest first) or a single file."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
+    if path.endswith(".parquet") and not _is_dir(spark, path):
         folder, _, file_name = path.rpartition("/")
         reader = reader.option("pathGlobFilter", file_name)
         path = folder
     return reader.parquet(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cart_events")
 

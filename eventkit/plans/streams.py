@@ -80,12 +80,13 @@ FIRINGS_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
 
 def stream_cart_window_count_firings(spark: SparkSession, data_dir: str, root: str | None = None,
                                      max_files: int | None = None) -> DataFrame:
-    """Five-event firings per five-second arrival window, with per-window state that is
-    dropped once the window is over."""
+    """Five-event firings per five-second arrival window, emitted as they are reached, with
+    per-window counts carried beside the checkpoint and dropped once the window is over."""
     root = _root(spark, "stream_cart_window_count_firings", root)
     events = _stream(spark, data_dir, "cart_events", max_files).select("seq", "arrival_ts")
-    out = jobs.window_count_firings(events, "arrival_ts", 5, 5)
-    return _to_sink(spark, out, root, FIRINGS_SCHEMA)
+    run_available(jobs.window_count_firings_sink(events, "arrival_ts", 5, 5, f"{root}/sink",
+                                                 f"{root}/checkpoint"))
+    return read_batches(spark, f"{root}/sink", FIRINGS_SCHEMA)
 
 
 SHARE_SCHEMA = T.StructType([T.StructField("side", T.StringType()),

@@ -74,40 +74,56 @@ def running_count_by_key(events: DataFrame, key: str, name: str,
         advance, out_schema, "count long", "append", GroupStateTimeout.NoTimeout)
 
 
-def window_count_firings(events: DataFrame, time_col: str, size_seconds: float, every: int
-                         ) -> DataFrame:
-    """Per arrival-time window, a row each time its count reaches a multiple of `every`.
-
-    Keyed by window start with a count in state; a firing is emitted in the micro-batch
-    that reaches it, and the window's state is dropped by an event-time timeout once the
-    watermark passes the window's end.
+def window_count_firings_sink(events: DataFrame, time_col: str, size_seconds: float, every: int,
+                              sink: str, checkpoint: str):
+    """foreachBatch sink: per time window, a row each time its count reaches a multiple of
+    `every`, emitted in the micro-batch that reaches it.
+
+    Counts of windows that are still open are kept in a small state table beside the
+    checkpoint, one version per batch. Each batch counts its rows per window (partially
+    aggregated), adds the carried counts, emits the multiples crossed, and keeps only the
+    windows whose end is after the latest arrival seen: a window's state is dropped once the
+    window is over. A replayed batch reads the same earlier version and rewrites its output.
     """
-    ship_package(events.sparkSession)
+    spark = events.sparkSession
     size_us = int(size_seconds * 1_000_000)
-    deduped = events.withWatermark(time_col, "0 seconds").dropDuplicates(["seq", time_col])
-    staged = deduped.withColumn("window_start", floor_time(time_col, size_seconds))
-    out_schema = T.StructType([T.StructField("window_start", T.TimestampType()),
-                               T.StructField("window_end", T.TimestampType()),
-                               T.StructField("fired_count", T.LongType())])
+    deduped = drop_copies(events.select("seq", time_col), time_col)
+    state_root = f"{checkpoint}/open_windows"
+    latest = CarriedTotals(spark, f"{checkpoint}/latest", {"max_us": None})
 
-    def advance(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-                ) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        start = pd.Timestamp(k[0])
-        end = start + pd.Timedelta(microseconds=size_us)
-        before = state.get[0] if state.exists else 0
-        after = before + sum(len(c) for c in chunks)
-        fired = list(range((before // every + 1) * every, after + 1, every))
-        state.update((after,))
-        state.setTimeoutTimestamp(int(end.timestamp() * 1000))
-        if fired:
-            yield pd.DataFrame({"window_start": [start] * len(fired),
-                                "window_end": [end] * len(fired), "fired_count": fired})
-
-    return staged.groupBy("window_start").applyInPandasWithState(
-        advance, out_schema, "count long", "append", GroupStateTimeout.EventTimeTimeout)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        from eventkit.sources import files
+        before_max = latest.before(batch_id)["max_us"]
+        t = F.unix_micros(F.col(time_col))
+        counts = (batch.groupBy((t - F.pmod(t, F.lit(size_us))).alias("w"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.max(t).alias("last")))
+        done = [v for v in files.versions(spark, state_root, prefix="batch=")
+                if v < batch_id and files.committed(spark, f"{state_root}/batch={v:012d}")]
+        if done:
+            carried = spark.read.parquet(f"{state_root}/batch={max(done):012d}")
+        else:
+            carried = spark.createDataFrame([], "w bigint, total bigint")
+        merged = (counts.join(carried, "w", "full_outer")
+                  .select("w", F.coalesce("total", F.lit(0)).alias("before"),
+                          (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("after"),
+                          "last")).persist()
+        first = (F.floor(F.col("before") / every) + 1) * every
+        fired = merged.where(F.col("after") >= first).select(
+            F.timestamp_micros("w").alias("window_start"),
+            F.timestamp_micros(F.col("w") + F.lit(size_us)).alias("window_end"),
+            F.explode(F.sequence(first.cast("bigint"), F.col("after"), F.lit(every).cast("bigint")))
+            .alias("fired_count"))
+        write_batch(fired, sink, batch_id)
+        batch_max = merged.agg(F.max("last")).first()[0]
+        now = max(v for v in (before_max, batch_max) if v is not None) if (
+            before_max is not None or batch_max is not None) else None
+        still_open = merged if now is None else merged.where(F.col("w") + size_us > F.lit(now))
+        still_open.select("w", F.col("after").alias("total")).write.mode("overwrite").parquet(
+            f"{state_root}/batch={batch_id:012d}")
+        latest.save(batch_id, {"max_us": now})
+        merged.unpersist()
+
+    return foreach_batch(deduped, checkpoint, handle)
 
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,

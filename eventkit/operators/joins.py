@@ -39,7 +39,7 @@ def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_tim
         out = _non_null(df, keys).withColumn("window_start", F.timestamp_micros(t - F.pmod(t, F.lit(size_us))))
         out = out.repartition(*part)
         if dedup_on:
-            out = out.dropDuplicates([*part, *dedup_on])
+            out = out.distinct()
         return _prefixed(out, prefix, part)
 
     l_side = side(left, left_time, "l_")
@@ -73,8 +73,8 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_t
     l_side = l_side.repartition(*part)
     r_side = r_side.repartition(*part)
     if dedup_on:
-        l_side = l_side.dropDuplicates([*part, *dedup_on])
-        r_side = r_side.dropDuplicates([*part, *dedup_on])
+        l_side = l_side.distinct()
+        r_side = r_side.distinct()
     l_side = _prefixed(l_side, "l_", part)
     r_side = _prefixed(r_side, "r_", part)
     joined = l_side.join(r_side, on=part, how="inner")

@@ -46,12 +46,14 @@ def partition_chunks(df: DataFrame, keys: Sequence[str], chunk: Column,
                      dedup_on: Sequence[str] | None = None) -> DataFrame:
     """Hash-partition rows by (keys, chunk) and drop copies within that layout.
 
-    Copies must agree on the keys and on the columns the chunk is computed from.
+    Copies are redelivered rows, identical in every column and sharing the id columns named
+    by `dedup_on`; they fall into the same (keys, chunk) partition and are removed there by
+    a hash-based distinct, with no further exchange.
     """
     part = [*keys, CHUNK]
     out = df.withColumn(CHUNK, chunk).repartition(*part)
     if dedup_on:
-        out = out.dropDuplicates([*part, *dedup_on])
+        out = out.distinct()
     return out
 
 
@@ -70,7 +72,7 @@ def running_aggregate(
     prior_maxes: name -> column; adds the maximum over rows strictly before this one
                  (null for the first row of a key).
     chunk:       column that never decreases along `order` within a key.
-    dedup_on:    columns identifying copies of an event; copies are kept once.
+    dedup_on:    id columns of redelivered copies (identical rows); copies are kept once.
     Key columns must be non-null; callers drop or replace null keys first.
     """
     sums = dict(sums or {})

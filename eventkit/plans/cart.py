@@ -22,9 +22,10 @@ LAYOUT_PARTITIONS = 8
 
 
 def distinct_events(df: DataFrame, *columns: str) -> DataFrame:
-    """The listed columns of each event once (copies share seq and every column)."""
+    """The listed columns of each event once. Copies share seq and every column, so a
+    hash-based distinct over the projected columns removes them."""
     cols = list(dict.fromkeys(["seq", *columns]))
-    return df.select(*cols).dropDuplicates(["seq"])
+    return df.select(*cols).distinct()
 
 
 # --- window counts -----------------------------------------------------------------------
@@ -280,7 +281,7 @@ def cart_add_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The add variant of cart events with its own fields."""
     adds = transforms.filter_event_type(cart_events(spark, data_dir), "add",
                                         ["seq", "user_id", "sku", "quantity", "ts"])
-    return adds.dropDuplicates(["seq"])
+    return adds.distinct()
 
 
 CART_ADD_EVENTS_SQL = """

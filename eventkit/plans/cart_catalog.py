@@ -101,7 +101,7 @@ def distinct_viewers_per_hour_approx(spark: SparkSession, data_dir: str) -> Data
 
     HyperLogLog sketches merge across tasks, so a busy hour costs one sketch per task.
     """
-    views = catalog_events(spark, data_dir).select("seq", "user_id", "ts").dropDuplicates(["seq"])
+    views = catalog_events(spark, data_dir).select("seq", "user_id", "ts").distinct()
     return (views.groupBy(floor_time("ts", 3600).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("views"),
                  F.approx_count_distinct("user_id", 0.01).alias("viewers")))

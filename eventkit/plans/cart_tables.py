@@ -44,7 +44,7 @@ def ingest_cart_events(raw: DataFrame, table_path: str, quarantine_path: str) ->
     ingesting the same files again changes nothing. Returns the table."""
     spark = raw.sparkSession
     work_root(spark)
-    checked = raw.withColumn("reason", rejection_reason()).dropDuplicates(["seq"]).checkpoint()
+    checked = raw.withColumn("reason", rejection_reason()).distinct().checkpoint()
     accepted = (checked.where(F.col("reason").isNull()).drop("reason")
                 .withColumn("event_date", utc_date("ts")))
     rejected = checked.where(F.col("reason").isNotNull())

@@ -55,7 +55,7 @@ def custom_keyed_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caller code over each user's distinct cart events in arrival order, with value, list
     and map state: running count, last three SKUs and per-type counts (as JSON text)."""
     events = (cart_events(spark, data_dir)
-              .select("seq", "user_id", "event_type", "sku", "arrival_ts").dropDuplicates(["seq"]))
+              .select("seq", "user_id", "event_type", "sku", "arrival_ts").distinct())
     schema = ("seq bigint, user_id string, event_count bigint, recent_skus array<string>, "
               "type_counts string")
     return custom.keyed_process(events, ["user_id"], ["arrival_ts", "seq"],
@@ -92,7 +92,7 @@ def custom_window_function(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct players, time span), joined with a caller mergeable aggregate per window
     (events, registrations and their share)."""
     events = server_events(spark, data_dir).select("seq", "event_type", "player_id", "ts") \
-        .dropDuplicates(["seq"])
+        .distinct()
     roster_schema = ("event_type string, window_start timestamp, window_end timestamp, "
                      "events bigint, players bigint, first_ts timestamp, last_ts timestamp")
     per_type = custom.window_apply(events, "ts", 3, window_roster, roster_schema,

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
+NULL_CHUNK = -(1 << 62)
 
 
 def time_chunk(ts: str | Column, width_seconds: float) -> Column:
@@ -51,7 +52,10 @@ def partition_chunks(df: DataFrame, keys: Sequence[str], chunk: Column,
     a hash-based distinct, with no further exchange.
     """
     part = [*keys, CHUNK]
-    out = df.withColumn(CHUNK, chunk).repartition(*part)
+    # A non-nullable chunk keeps the join below from adding a null check to one branch only,
+    # so both uses of this exchange stay identical and Spark runs it once. Null times sort
+    # first, so they take the lowest chunk.
+    out = df.withColumn(CHUNK, F.coalesce(chunk, F.lit(NULL_CHUNK))).repartition(*part)
     if dedup_on:
         out = out.distinct()
     return out

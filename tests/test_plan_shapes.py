@@ -16,8 +16,9 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
 
 
 def test_running_counts_never_exchange_events_by_user_alone(spark, data_root):
-    """Event rows move only by (user, chunk); an exchange by user alone carries chunk
-    summaries (it sits directly above an aggregation)."""
+    """Event rows move once, by (user, chunk), and the per-chunk summary reuses that
+    exchange; an exchange by user alone carries chunk summaries (directly above an
+    aggregation)."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         lines = plan(cart_state.user_event_counts(spark, f"{data_root}/sf0.001")).splitlines()
@@ -25,6 +26,10 @@ def test_running_counts_never_exchange_events_by_user_alone(spark, data_root):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     by_user = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(user_id" in line]
     assert any("_chunk" in lines[i] for i in by_user)
+    full = [line for line in lines if "Exchange hashpartitioning(user_id" in line
+            and "_chunk" in line and "ReusedExchange" not in line]
+    assert len(full) == 1, "event rows must be exchanged once"
+    assert any("ReusedExchange" in line for line in lines)
     for i in by_user:
         if "_chunk" not in lines[i]:
             assert "HashAggregate" in lines[i + 1]

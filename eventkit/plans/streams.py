@@ -280,3 +280,78 @@ def registrations_tumbling_stream(spark: SparkSession, events: DataFrame, root:
     out = jobs.windowed_counts(events.select("seq", "event_type", "ts"), "ts", 3, 1.0,
                                cond=F.col("event_type") == "registered", name="registrations")
     return _to_sink(spark, out, root, REGISTRATION_COUNT_SCHEMA)
+
+
+HISTORY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
+                               T.StructField("user_id", T.StringType()),
+                               T.StructField("history", T.ArrayType(T.LongType())),
+                               T.StructField("history_size", T.IntegerType())])
+TYPE_COUNTS_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
+                                   T.StructField("user_id", T.StringType()),
+                                   T.StructField("type_counts",
+                                                 T.MapType(T.StringType(), T.LongType()))])
+
+
+def _keyed_stream(spark: SparkSession, data_dir: str, name: str, root: str | None,
+                  max_files: int | None, process, schema: T.StructType,
+                  columns=("seq", "user_id", "event_type", "arrival_ts")) -> DataFrame:
+    root = _root(spark, name, root)
+    events = jobs.drop_copies(_stream(spark, data_dir, "cart_events", max_files).select(*columns))
+    out = jobs.keyed_process_stream(events, "user_id", ["arrival_ts", "seq"], process, schema)
+    return _to_sink(spark, out, root, schema)
+
+
+def stream_user_histories(spark: SparkSession, data_dir: str, root: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Each cart event with its user's full history so far, kept as list state on a stream."""
+    out = _keyed_stream(spark, data_dir, "stream_user_histories", root, max_files,
+                        jobs.history_processor(), HISTORY_SCHEMA)
+    return out.select("seq", "user_id", "history")
+
+
+def stream_user_type_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Each cart event with its user's per-type counts so far, kept as map state on a stream."""
+    return _keyed_stream(spark, data_dir, "stream_user_type_counts", root, max_files,
+                         jobs.type_count_processor(), TYPE_COUNTS_SCHEMA)
+
+
+def stream_user_bounded_history_ttl(spark: SparkSession, data_dir: str, root: str | None = None,
+                                    max_files: int | None = None) -> DataFrame:
+    """Each cart event with its user's history whose entries expire one hour after arrival and
+    which is emptied after holding more than ten, kept as list state on a stream."""
+    return _keyed_stream(spark, data_dir, "stream_user_bounded_history_ttl", root, max_files,
+                         jobs.history_processor(limit=10, ttl_us=3600 * 1_000_000),
+                         HISTORY_SCHEMA)
+
+
+PURGING_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
+                               T.StructField("window_end", T.TimestampType()),
+                               T.StructField("firing", T.LongType()),
+                               T.StructField("fired_count", T.LongType())])
+
+
+def stream_cart_window_purging_firings(spark: SparkSession, data_dir: str,
+                                       root: str | None = None,
+                                       max_files: int | None = None) -> DataFrame:
+    """Purging five-event firings per five-second arrival window on a stream: every firing
+    reports five and empties the window."""
+    root = _root(spark, "stream_cart_window_purging_firings", root)
+    events = _stream(spark, data_dir, "cart_events", max_files).select("seq", "arrival_ts")
+    run_available(jobs.purging_firings_sink(events, "arrival_ts", 5, 5, f"{root}/sink",
+                                            f"{root}/checkpoint"))
+    return read_batches(spark, f"{root}/sink", PURGING_SCHEMA)
+
+
+SESSION_SCHEMA = T.StructType([T.StructField("session_start", T.TimestampType()),
+                               T.StructField("session_end", T.TimestampType()),
+                               T.StructField("registrations", T.LongType())])
+
+
+def registrations_per_session_stream(spark: SparkSession, events: DataFrame, root: str
+                                     ) -> DataFrame:
+    """Registrations per activity session (1 s gap) over all players on a server-event
+    stream with a one-second watermark; a session is written once it has closed."""
+    out = jobs.session_counts(events.select("seq", "event_type", "ts"), "ts", 1, 1.0,
+                              cond=F.col("event_type") == "registered", name="registrations")
+    return _to_sink(spark, out, root, SESSION_SCHEMA)

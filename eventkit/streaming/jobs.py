@@ -75,7 +75,7 @@ def running_count_by_key(events: DataFrame, key: str, name: str,
 
 
 def window_count_firings_sink(events: DataFrame, time_col: str, size_seconds: float, every: int,
-                              sink: str, checkpoint: str):
+                              sink: str, checkpoint: str, finish=None):
     """foreachBatch sink: per time window, a row each time its count reaches a multiple of
     `every`, emitted in the micro-batch that reaches it.
 
@@ -113,7 +113,7 @@ def window_count_firings_sink(events: DataFrame, time_col: str, size_seconds: fl
             F.timestamp_micros(F.col("w") + F.lit(size_us)).alias("window_end"),
             F.explode(F.sequence(first.cast("bigint"), F.col("after"), F.lit(every).cast("bigint")))
             .alias("fired_count"))
-        write_batch(fired, sink, batch_id)
+        write_batch(fired if finish is None else finish(fired), sink, batch_id)
         batch_max = merged.agg(F.max("last")).first()[0]
         now = max(v for v in (before_max, batch_max) if v is not None) if (
             before_max is not None or batch_max is not None) else None
@@ -222,3 +222,114 @@ def threshold_alert_sink(events: DataFrame, read_thresholds, sink: str, checkpoi
         write_batch(alerts, sink, batch_id)
 
     return foreach_batch(adds, checkpoint, handle)
+
+
+def with_event_time(stream: DataFrame, column: str, delay_seconds: float,
+                    name: str | None = None) -> DataFrame:
+    """Declare the event-time column (cast to TIMESTAMP) and the disorder it tolerates."""
+    target = name or column
+    out = stream.withColumn(target, F.col(column).cast("timestamp"))
+    return out.withWatermark(target, _interval(delay_seconds))
+
+
+def processing_time_counts(stream: DataFrame, size_seconds: float) -> DataFrame:
+    """Rows per tumbling window of the wall clock at processing time, for live streams run in
+    update mode. Replays should count windows of a stored arrival column instead."""
+    return (stream.withColumn("_now", F.current_timestamp())
+            .groupBy(F.window("_now", _interval(size_seconds)).alias("w"))
+            .agg(F.count(F.lit(1)).alias("events"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "events"))
+
+
+def session_counts(events: DataFrame, ts: str, gap_seconds: float, delay_seconds: float,
+                   cond: Column | None = None, name: str = "events",
+                   keys: Sequence[str] = ()) -> DataFrame:
+    """Rows (or rows meeting `cond`) per event-time session with an inclusive gap; a stream
+    needs a key, so an unkeyed session uses a constant one."""
+    deduped = events.withWatermark(ts, _interval(delay_seconds)).dropDuplicates(["seq", ts])
+    group = list(keys) or [F.lit(0).alias("_all")]
+    agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
+    counted = deduped.groupBy(F.session_window(ts, _interval(gap_seconds)).alias("s"), *group).agg(
+        agg.cast("bigint").alias(name))
+    return counted.select(F.col("s.start").alias("session_start"),
+                          F.col("s.end").alias("session_end"), *keys, name)
+
+
+def purging_firings_sink(events: DataFrame, time_col: str, size_seconds: float, every: int,
+                         sink: str, checkpoint: str):
+    """foreachBatch sink for a purging count trigger: a row per complete group of `every`
+    rows in a window (firing 1, 2, ...; fired_count always `every`), emitted as reached."""
+    def purge(fired: DataFrame) -> DataFrame:
+        return fired.select("window_start", "window_end",
+                            (F.col("fired_count") / every).cast("bigint").alias("firing"),
+                            F.lit(every).cast("bigint").alias("fired_count"))
+
+    return window_count_firings_sink(events, time_col, size_seconds, every, sink, checkpoint,
+                                     finish=purge)
+
+
+def keyed_process_stream(events: DataFrame, key: str, order: Sequence[str], process,
+                         schema: T.StructType | str, ttl_seconds: float | None = None
+                         ) -> DataFrame:
+    """Run caller code over each key's events in order on a stream, with value, list and map
+    state kept per key in the state store (a pickled KeyedState).
+
+    A key's rows of one micro-batch are sorted by `order` before `process(key, row, state)`
+    sees them, so results equal the batch form when micro-batches follow that order. With
+    `ttl_seconds`, a key idle that long in processing time is dropped.
+    """
+    import pickle
+
+    from eventkit.operators.custom import KeyedState
+
+    ship_package(events.sparkSession)
+    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    names = [f.name for f in out_schema.fields]
+    order = list(order)
+    timeout = (GroupStateTimeout.ProcessingTimeTimeout if ttl_seconds
+               else GroupStateTimeout.NoTimeout)
+
+    def advance(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+                ) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        current = pickle.loads(state.get[0]) if state.exists else KeyedState()
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order)
+        out = []
+        for row in rows.to_dict("records"):
+            out.extend(process(k, row, current))
+        state.update((pickle.dumps(current),))
+        if ttl_seconds:
+            state.setTimeoutDuration(int(ttl_seconds * 1000))
+        yield pd.DataFrame(out, columns=names)
+
+    return events.groupBy(key).applyInPandasWithState(
+        advance, out_schema, "state binary", "append", timeout)
+
+
+def history_processor(limit: int | None = None, ttl_us: int | None = None, value: str = "seq",
+                      time_col: str = "arrival_ts"):
+    """A keyed processor keeping a list of entries per key: optionally expiring entries
+    written at or before (this time - ttl), and emptying the list after it has been emitted
+    holding more than `limit` entries."""
+    def process(key: tuple, row: dict, state):
+        t = int(pd.Timestamp(row[time_col]).value // 1000)
+        if ttl_us is not None:
+            state.items = [e for e in state.items if e[1] > t - ttl_us]
+        state.items.append((int(row[value]), t))
+        history = [e[0] for e in state.items]
+        yield {"seq": int(row["seq"]), "user_id": key[0], "history": history,
+               "history_size": len(history)}
+        if limit is not None and len(state.items) > limit:
+            state.items = []
+    return process
+
+
+def type_count_processor(type_col: str = "event_type"):
+    """A keyed processor with map state: the key's count of each type so far."""
+    def process(key: tuple, row: dict, state):
+        state.entries[row[type_col]] = state.entries.get(row[type_col], 0) + 1
+        yield {"seq": int(row["seq"]), "user_id": key[0], "type_counts": dict(state.entries)}
+    return process

@@ -57,6 +57,10 @@ def replay(tmp_path_factory, data_root):
     (streams.stream_cart_catalog_share, cart_catalog.cart_catalog_share),
     (streams.stream_registrations_every_tenth, game.registrations_every_tenth),
     (streams.stream_dynamic_quantity_alerts, cart.dynamic_quantity_alerts),
+    (streams.stream_user_histories, cart_state.user_histories),
+    (streams.stream_user_type_counts, cart_state.user_type_counts),
+    (streams.stream_user_bounded_history_ttl, cart_state.user_bounded_history_ttl),
+    (streams.stream_cart_window_purging_firings, cart.cart_window_purging_firings),
 ])
 def test_stream_equals_batch_over_many_batches(spark, replay, stream_fn, batch_fn):
     got = rows_of_spark(stream_fn(spark, replay, max_files=1))

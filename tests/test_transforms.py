@@ -104,3 +104,16 @@ def test_layout_laws(spark):
 def test_union_keeps_duplicates(spark):
     a = cart_events(spark).select("seq", "user_id")
     assert transforms.union_streams(a, a).count() == 16
+
+
+def test_server_event_builders(spark):
+    from eventkit.functions.ids import server_events_for
+    accounts = spark.createDataFrame([("p1", "Ann"), ("p2", None)], "player_id string, nickname string")
+    reg = server_events_for(accounts, "registered", "2023-11-06 00:00:00", 2).collect()
+    assert sorted((r.player_id, r.nickname, r.game_type) for r in reg) == [("p1", "Ann", None),
+                                                                          ("p2", None, None)]
+    assert str(reg[0].ts) == "2023-11-06 00:00:02"
+    lfg = server_events_for(accounts, "looking_for_game", "2023-11-06 00:00:00", 5, "OneVsOne")
+    ids = lfg.select(player_event_id("event_type", "player_id", "nickname").alias("i")).collect()
+    assert sorted(r.i for r in ids) == ["player|p1", "player|p2"]
+    assert {r.game_type for r in lfg.collect()} == {"OneVsOne"}

@@ -89,7 +89,8 @@ def threshold_ranges(thresholds: DataFrame, effective: str = "effective_ts",
     """Turn a history of settings into validity ranges [start, end).
 
     Among rows sharing an instant, the highest `version` wins; a setting holds until the
-    next instant (end is null for the last one). The history is small by contract.
+    next instant (end is null for the last one). A settings history is small (tens of rows),
+    so this runs on one partition.
     """
     latest = Window.partitionBy(effective).orderBy(F.col(version).desc())
     winners = (thresholds.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)

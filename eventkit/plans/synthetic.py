@@ -1,4 +1,4 @@
-"""Synthetic stand-ins for the cart and catalog tables, in the reference generators' ranges."""
+"""Synthetic stand-ins for the cart and catalog tables: five shoppers, quantities 0-9, UUID codes."""
 
 from __future__ import annotations
 

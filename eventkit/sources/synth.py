@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Shoppers of the reference generators.
+# Shopper names of the generated tables, in the order they are picked from.
 USERS = ("Bob", "Alice", "Sam", "Tom", "Diana")
 QUANTITY_RANGE = 10
 DEFAULT_BASE = "2024-02-15T00:00:00Z"

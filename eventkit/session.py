@@ -83,21 +83,30 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run caller Python (pandas functions, stateful processors) pickle
     references to this package; on a cluster the package would normally be shipped with
-    --py-files, and this does the same from inside the session. The archive is written to
-    a fresh folder under the work root.
+    --py-files, and this does the same from inside the session. The archive is built in
+    memory and written through Hadoop's file system API to a fresh folder under the work
+    root, so it lands on the cluster's shared storage.
     """
     sc = spark.sparkContext
     if getattr(sc, "_eventkit_shipped", False):
         return
+    import io
     import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = new_work_dir(spark, "package").replace("file:", "", 1)
-    archive = os.path.join(target, "eventkit.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(package_dir):
             for name in names:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = new_work_dir(spark, "package") + "/eventkit.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(archive)
     sc._eventkit_shipped = True

@@ -355,3 +355,12 @@ def registrations_per_session_stream(spark: SparkSession, events: DataFrame, roo
     out = jobs.session_counts(events.select("seq", "event_type", "ts"), "ts", 1, 1.0,
                               cond=F.col("event_type") == "registered", name="registrations")
     return _to_sink(spark, out, root, SESSION_SCHEMA)
+
+
+def registrations_sliding_stream(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """Registrations per 3-second window sliding by 1 second on a server-event stream with a
+    one-second watermark; each window is written once, after it closes."""
+    out = jobs.windowed_counts(events.select("seq", "event_type", "ts"), "ts", 3, 1.0,
+                               cond=F.col("event_type") == "registered", name="registrations",
+                               slide_seconds=1)
+    return _to_sink(spark, out, root, REGISTRATION_COUNT_SCHEMA)

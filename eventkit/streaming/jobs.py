@@ -36,12 +36,15 @@ def drop_copies(stream: DataFrame, time_col: str = "arrival_ts", horizon: str =
 
 
 def windowed_counts(events: DataFrame, ts: str, size_seconds: float, delay_seconds: float,
-                    cond: Column | None = None, name: str = "events") -> DataFrame:
-    """Counts per event-time tumbling window, each emitted once after the watermark passes
-    the window's end (append mode); rows behind a closed window are dropped."""
+                    cond: Column | None = None, name: str = "events",
+                    slide_seconds: float | None = None) -> DataFrame:
+    """Counts per event-time tumbling (or sliding) window, each emitted once after the
+    watermark passes the window's end (append mode); rows behind a closed window are dropped."""
     deduped = events.withWatermark(ts, _interval(delay_seconds)).dropDuplicates(["seq", ts])
     agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
-    counted = deduped.groupBy(F.window(ts, _interval(size_seconds)).alias("w")).agg(
+    window = (F.window(ts, _interval(size_seconds)) if slide_seconds is None
+              else F.window(ts, _interval(size_seconds), _interval(slide_seconds)))
+    counted = deduped.groupBy(window.alias("w")).agg(
         agg.cast("bigint").alias(name))
     return counted.select(F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), name)

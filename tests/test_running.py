@@ -126,3 +126,21 @@ def test_chunk_width_does_not_change_counts(spark, data_root):
     one = running_aggregate(ev, ["user_id"], ["arrival_ts", "seq"], time_chunk("arrival_ts", 10**9),
                             sums={"event_count": F.lit(1)}, dedup_on=["seq"])
     assert sorted(map(tuple, one.select("seq", "event_count").collect())) == outs[0]
+
+
+def test_hot_user_is_spread_over_tasks(spark):
+    """A user holding a third of the rows is cut into time chunks that land in many
+    partitions, and the running counts stay exact."""
+    from eventkit.operators.prefix import partition_chunks
+    rows = [(i, "hot" if i % 3 == 0 else f"u{i % 97}", "add", "s", 1, 60 * i) for i in range(3000)]
+    df = cart_events(spark, rows)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        laid = partition_chunks(df, ["user_id"], time_chunk("arrival_ts", 600), ["seq"])
+        sizes = laid.where(F.col("user_id") == "hot").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) >= 6
+    assert max(r["count"] for r in sizes) < 0.35 * 1000
+    counts = running.running_count(df, ["user_id"], chunk_seconds=600).where(F.col("user_id") == "hot")
+    assert sorted(r.event_count for r in counts.collect()) == list(range(1, 1001))

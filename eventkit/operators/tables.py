@@ -16,17 +16,32 @@ from eventkit.sources import files
 
 
 def insert_new(batch: DataFrame, path: str, key: Sequence[str], schema: T.StructType,
-               partition_by: Sequence[str] = ()) -> DataFrame:
+               partition_by: Sequence[str] = (), max_pruned_partitions: int = 10_000
+               ) -> DataFrame:
     """Append the rows of `batch` whose key is not yet in the table at `path`.
 
     The batch is de-duplicated on the key, then anti-joined with the table's key columns
-    (only those are read). Returns the rows that were new.
+    (only those are read). When the table is partitioned by columns that are a function of
+    the row (such as the event date), a stored copy of a row can only be in the batch's own
+    partitions, so only those are read: their values are collected first (at most
+    `max_pruned_partitions`, else the whole table is read). Returns the rows that were new.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(key))
     if files.exists(spark, path):
-        existing = spark.read.schema(schema).parquet(path).select(*key)
-        fresh = fresh.join(existing, list(key), "left_anti")
+        existing = spark.read.schema(schema).parquet(path)
+        if partition_by:
+            values = (fresh.select(*partition_by).distinct()
+                      .limit(max_pruned_partitions + 1).collect())
+            if len(values) <= max_pruned_partitions:
+                cond = F.lit(False)
+                for v in values:
+                    match = F.lit(True)
+                    for c in partition_by:
+                        match = match & (F.col(c).eqNullSafe(F.lit(v[c])))
+                    cond = cond | match
+                existing = existing.where(cond)
+        fresh = fresh.join(existing.select(*key), list(key), "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

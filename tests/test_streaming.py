@@ -95,3 +95,22 @@ def test_checkpoint_is_required(spark, replay):
     stream = read_stream(spark, f"{replay}/cart_events.parquet", "cart_events")
     with pytest.raises(ValueError):
         append_parquet(stream, "/nonexistent/sink", "")
+
+
+def test_event_time_and_processing_time_windows(spark, replay, tmp_path):
+    from pyspark.sql import functions as F
+
+    from eventkit.sources.tables import read_stream
+    from eventkit.streaming import jobs
+    from eventkit.streaming.runner import append_parquet, run_available
+
+    stream = read_stream(spark, f"{replay}/cart_events.parquet", "cart_events")
+    timed = jobs.with_event_time(stream.select("seq", F.col("ts").alias("event_time")),
+                                 "event_time", 0.5)
+    assert timed.schema["event_time"].dataType.simpleString() == "timestamp"
+    live = jobs.processing_time_counts(stream, 3)
+    root = str(tmp_path / "live")
+    run_available(append_parquet(live, f"{root}/sink", f"{root}/checkpoint", "update")
+                  .format("memory").queryName("live_counts"))
+    total = spark.sql("SELECT sum(events) AS n FROM live_counts").first()["n"]
+    assert total == spark.read.parquet(f"{replay}/cart_events.parquet").count()

@@ -364,3 +364,36 @@ def registrations_sliding_stream(spark: SparkSession, events: DataFrame, root: s
                                cond=F.col("event_type") == "registered", name="registrations",
                                slide_seconds=1)
     return _to_sink(spark, out, root, REGISTRATION_COUNT_SCHEMA)
+
+
+PARITY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
+                              T.StructField("n", T.LongType()),
+                              T.StructField("parity", T.StringType()),
+                              T.StructField("running_sum", T.LongType())])
+
+
+def stream_numbers_parity_running_sums(spark: SparkSession, data_dir: str,
+                                       root: str | None = None, max_files: int | None = None
+                                       ) -> DataFrame:
+    """Running sum of the number feed per parity, read as a stream in feed order. Both
+    parities' totals are carried across micro-batches beside the checkpoint, and each
+    micro-batch is summed in parallel chunks of feed positions."""
+    from eventkit.operators.prefix import value_chunk
+    from eventkit.plans.numbers import FEED_CHUNK
+
+    root = _root(spark, "stream_numbers_parity_running_sums", root)
+    feed = _stream(spark, data_dir, "numbers", max_files).where(F.col("n").isNotNull())
+    feed = feed.select("seq", "n", F.when(F.col("n") % 2 == 0, "even").otherwise("odd")
+                       .alias("parity"))
+    even = F.col("parity") == "even"
+    measures = {"even": F.when(even, F.col("n")).otherwise(0),
+                "odd": F.when(even, 0).otherwise(F.col("n"))}
+
+    def finish(counted: DataFrame, before: dict) -> DataFrame:
+        own = F.when(F.col("parity") == "even", F.col("even") + F.lit(before["even"])) \
+            .otherwise(F.col("odd") + F.lit(before["odd"]))
+        return counted.select("seq", "n", "parity", own.cast("bigint").alias("running_sum"))
+
+    run_available(jobs.carried_prefix_sink(feed, f"{root}/sink", f"{root}/checkpoint", ["seq"],
+                                           measures, finish, chunk=value_chunk("seq", FEED_CHUNK)))
+    return read_batches(spark, f"{root}/sink", PARITY_SCHEMA)

@@ -184,12 +184,12 @@ def window_join(left: DataFrame, right: DataFrame, key: str, time_col: str, size
 
 def carried_prefix_sink(stream: DataFrame, sink: str, checkpoint: str, order: Sequence[str],
                         measures: dict[str, Column], finish, chunk_seconds: float = 1.0,
-                        time_col: str = "arrival_ts"):
+                        time_col: str = "arrival_ts", chunk: Column | None = None):
     """foreachBatch sink for global running counts across micro-batches.
 
     Within a micro-batch the running counts come from the chunked prefix operator (in
-    parallel); the totals of all earlier batches are carried in small files beside the
-    checkpoint and added on. `finish(counted_batch, totals_before)` turns the counted batch
+    parallel, in chunks of `time_col` or of the given `chunk` column); the totals of all
+    earlier batches are carried in small files beside the checkpoint and added on. `finish(counted_batch, totals_before)` turns the counted batch
     into output rows, written to the batch's own folder.
     """
     spark = stream.sparkSession
@@ -198,8 +198,8 @@ def carried_prefix_sink(stream: DataFrame, sink: str, checkpoint: str, order: Se
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = totals.before(batch_id)
         batch = batch.persist()
-        counted = running_aggregate(batch, [], list(order), time_chunk(time_col, chunk_seconds),
-                                    sums=measures)
+        chunks = chunk if chunk is not None else time_chunk(time_col, chunk_seconds)
+        counted = running_aggregate(batch, [], list(order), chunks, sums=measures)
         write_batch(finish(counted, before), sink, batch_id)
         sums = batch.agg(*[F.sum(c).alias(n) for n, c in measures.items()]).first()
         totals.save(batch_id, {n: before[n] + int(sums[n] or 0) for n in measures})

@@ -8,14 +8,15 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from eventkit.plans import cart, cart_catalog, cart_state, game, streams
+from eventkit.plans import cart, cart_catalog, cart_state, game, numbers, streams
 from tests.oracle import rows_of_spark
 
-TABLES = ("cart_events", "catalog_events", "server_events", "thresholds")
+TABLES = ("cart_events", "catalog_events", "server_events", "thresholds", "numbers")
 
 
 def split_by_arrival(src: str, dst: str, parts: int, upto: int | None = None) -> list:
-    """Copy tables into folders of files cut at common arrival times, oldest file first."""
+    """Copy tables into folders of files cut at common arrival times, oldest file first (the
+    number feed is cut into equal runs of feed positions)."""
     cart_arrivals = pq.read_table(f"{src}/cart_events.parquet", columns=["arrival_ts"])["arrival_ts"]
     lo, hi = pc.min(cart_arrivals).as_py(), pc.max(cart_arrivals).as_py()
     step = (hi - lo) / parts
@@ -26,11 +27,19 @@ def split_by_arrival(src: str, dst: str, parts: int, upto: int | None = None) ->
             os.makedirs(f"{dst}/{name}.parquet", exist_ok=True)
             pq.write_table(table, f"{dst}/{name}.parquet/part-0.parquet")
             continue
-        table = table.sort_by([("arrival_ts", "ascending"), ("seq", "ascending")])
+        order = "seq" if name == "numbers" else "arrival_ts"
+        table = table.sort_by([(order, "ascending"), ("seq", "ascending")])
         folder = f"{dst}/{name}.parquet"
         os.makedirs(folder, exist_ok=True)
         arrival = table["arrival_ts"]
         bounds = [None, *cuts, None]
+        if name == "numbers":
+            step_n = (len(table) + parts - 1) // parts
+            for i in range(parts if upto is None else upto):
+                path = f"{folder}/part-{i:04d}.parquet"
+                pq.write_table(table.slice(i * step_n, step_n), path)
+                os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+            continue
         for i in range(parts if upto is None else upto):
             mask = pa.array([True] * len(table))
             if bounds[i] is not None:
@@ -61,6 +70,7 @@ def replay(tmp_path_factory, data_root):
     (streams.stream_user_type_counts, cart_state.user_type_counts),
     (streams.stream_user_bounded_history_ttl, cart_state.user_bounded_history_ttl),
     (streams.stream_cart_window_purging_firings, cart.cart_window_purging_firings),
+    (streams.stream_numbers_parity_running_sums, numbers.numbers_parity_running_sums),
 ])
 def test_stream_equals_batch_over_many_batches(spark, replay, stream_fn, batch_fn):
     got = rows_of_spark(stream_fn(spark, replay, max_files=1))

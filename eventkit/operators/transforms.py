@@ -36,10 +36,26 @@ def expand_fixed(df: DataFrame, value: str, factors: Sequence[int], keep: Sequen
                       (F.col(value) * F.col(factor_name).cast("bigint")).alias(out_name))
 
 
-def expand_range(df: DataFrame, value: str, keep: Sequence[str] = (), name: str = "k") -> DataFrame:
-    """Emit k = 1 .. value for each row; values below one (or null) emit nothing."""
-    seq = F.when(F.col(value) >= 1, F.sequence(F.lit(1).cast("bigint"), F.col(value).cast("bigint")))
-    return df.select(*keep, F.explode(seq).alias(name))
+def expand_range(df: DataFrame, value: str, keep: Sequence[str] = (), name: str = "k",
+                 block: int = 1 << 16) -> DataFrame:
+    """Emit k = 1 .. value for each row; values below one (or null) emit nothing.
+
+    Rows up to `block` expand in place. A larger value is first cut into blocks of `block`
+    integers, the blocks are spread over tasks, and each block expands there, so one huge
+    value neither builds one giant array nor keeps a single task busy.
+    """
+    n = F.col(value).cast("bigint")
+    small = df.where((n >= 1) & (n <= block)).select(
+        *keep, F.explode(F.sequence(F.lit(1).cast("bigint"), n)).alias(name))
+    blocks = (df.where(n > block)
+              .select(*keep, n.alias("_n"),
+                      F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                           F.floor((n - 1) / block).cast("bigint"))).alias("_b"))
+              .repartition("_b", *keep))
+    first = F.col("_b") * block + 1
+    last = F.least(F.col("_n"), (F.col("_b") + 1) * block)
+    large = blocks.select(*keep, F.explode(F.sequence(first, last)).alias(name))
+    return small.unionByName(large)
 
 
 def explode_units(df: DataFrame, quantity: str = "quantity", skip: int = 1,

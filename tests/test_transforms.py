@@ -117,3 +117,13 @@ def test_server_event_builders(spark):
     ids = lfg.select(player_event_id("event_type", "player_id", "nickname").alias("i")).collect()
     assert sorted(r.i for r in ids) == ["player|p1", "player|p2"]
     assert {r.game_type for r in lfg.collect()} == {"OneVsOne"}
+
+
+def test_large_values_expand_in_blocks(spark):
+    feed = numbers(spark, [5, 23, 0, None, 40])
+    out = transforms.expand_range(feed, "n", keep=["seq"], block=8).collect()
+    got = {}
+    for r in out:
+        got.setdefault(r.seq, []).append(r.k)
+    assert {s: sorted(v) for s, v in got.items()} == {1: list(range(1, 6)), 2: list(range(1, 24)),
+                                                        5: list(range(1, 41))}

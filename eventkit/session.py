@@ -58,15 +58,15 @@ def work_root(spark: SparkSession) -> str:
     On a cluster this names shared storage. Only when nothing is configured (local runs,
     tests) a fresh local folder is created and registered as the checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context_dir = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
         root = tempfile.mkdtemp(prefix="eventkit-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if context_dir is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -16,18 +16,20 @@ from eventkit.sources import files
 
 
 def insert_new(batch: DataFrame, path: str, key: Sequence[str], schema: T.StructType,
-               partition_by: Sequence[str] = (), max_pruned_partitions: int = 10_000
-               ) -> DataFrame:
+               partition_by: Sequence[str] = (), max_pruned_partitions: int = 10_000,
+               exact_copies: bool = False) -> DataFrame:
     """Append the rows of `batch` whose key is not yet in the table at `path`.
 
     The batch is de-duplicated on the key, then anti-joined with the table's key columns
     (only those are read). When the table is partitioned by columns that are a function of
     the row (such as the event date), a stored copy of a row can only be in the batch's own
     partitions, so only those are read: their values are collected first (at most
-    `max_pruned_partitions`, else the whole table is read). Returns the rows that were new.
+    `max_pruned_partitions`, else the whole table is read). With `exact_copies` (rows sharing
+    a key are identical), the batch is de-duplicated by a hash-based distinct. Returns the
+    rows that were new.
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(list(key))
+    fresh = batch.distinct() if exact_copies else batch.dropDuplicates(list(key))
     if files.exists(spark, path):
         existing = spark.read.schema(schema).parquet(path)
         if partition_by:
@@ -51,7 +53,8 @@ def insert_new(batch: DataFrame, path: str, key: Sequence[str], schema: T.Struct
 
 def merge_state(batch: DataFrame, root: str, key: str, event_id: str,
                 summarize: Callable[[DataFrame], DataFrame],
-                combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+                combine: Callable[[DataFrame, DataFrame], DataFrame],
+                exact_copies: bool = False) -> DataFrame:
     """Upsert per-key state from a batch of events into versioned state under `root`.
 
     Layout: `root/state/v=N` holds the state after merge N; `root/seen/v=N` the event ids
@@ -68,7 +71,7 @@ def merge_state(batch: DataFrame, root: str, key: str, event_id: str,
             if files.committed(spark, f"{state_root}/v={v}")]
     latest = done[-1] if done else 0
     nxt = latest + 1
-    fresh = batch.dropDuplicates([event_id])
+    fresh = batch.distinct() if exact_copies else batch.dropDuplicates([event_id])
     if latest:
         seen = (spark.read.parquet(seen_root).where(F.col("v") <= latest).select(event_id))
         fresh = fresh.join(seen, event_id, "left_anti")

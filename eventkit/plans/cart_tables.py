@@ -22,7 +22,7 @@ def cart_events_dedup(spark: SparkSession, data_dir: str, table_path: str | None
     """Merge cart events into a de-duplicated cart table (only unseen seqs are inserted) and
     return the table."""
     path = table_path or new_work_dir(spark, "cart_events_dedup") + "/table"
-    insert_new(cart_events(spark, data_dir), path, ["seq"], CART_EVENTS)
+    insert_new(cart_events(spark, data_dir), path, ["seq"], CART_EVENTS, exact_copies=True)
     return spark.read.schema(CART_EVENTS).parquet(path)
 
 
@@ -48,8 +48,9 @@ def ingest_cart_events(raw: DataFrame, table_path: str, quarantine_path: str) ->
     accepted = (checked.where(F.col("reason").isNull()).drop("reason")
                 .withColumn("event_date", utc_date("ts")))
     rejected = checked.where(F.col("reason").isNotNull())
-    insert_new(accepted, table_path, ["seq"], INGESTED, partition_by=["event_date"])
-    insert_new(rejected, quarantine_path, ["seq"], QUARANTINED)
+    insert_new(accepted, table_path, ["seq"], INGESTED, partition_by=["event_date"],
+               exact_copies=True)
+    insert_new(rejected, quarantine_path, ["seq"], QUARANTINED, exact_copies=True)
     return spark.read.schema(INGESTED).parquet(table_path)
 
 
@@ -102,7 +103,8 @@ def combine_users(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_user_state(batch: DataFrame, root: str) -> DataFrame:
     """Upsert one batch of cart events into the per-user state table under `root`."""
-    return merge_state(batch, root, "user_id", "seq", summarize_users, combine_users)
+    return merge_state(batch, root, "user_id", "seq", summarize_users, combine_users,
+                       exact_copies=True)
 
 
 def user_state_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

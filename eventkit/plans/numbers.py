@@ -80,7 +80,7 @@ def numbers_expand_to_text(spark: SparkSession, data_dir: str, out_path: str | N
     folders of arrival time; returns the rows written."""
     rows = expand_to_text(numbers(spark, data_dir))
     path = out_path or new_work_dir(spark, "numbers_text") + "/lines"
-    write_text_bucketed(rows, "value", "bucket", path, writers=3)
+    write_text_bucketed(rows, "value", "bucket", path)
     return rows
 
 

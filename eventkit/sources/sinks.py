@@ -19,13 +19,15 @@ def write_text_bucketed(df: DataFrame, value: str, bucket: str, path: str,
                         writers: int | None = None) -> None:
     """Write one UTF-8 line per row (the value as text) into one folder per bucket.
 
-    Folders are named `bucket=<value>`. Rows are clustered by bucket before writing so each
-    task writes few folders; `writers` caps the number of files per bucket (default: spread
-    by Spark's shuffle partitions).
+    Folders are named `bucket=<value>`. By default every task writes its own rows, sorted by
+    bucket so it keeps one file open at a time: no shuffle, and a busy hour is written by
+    as many tasks as hold it. `writers` instead spreads the rows round-robin over that many
+    writing tasks (a fixed sink parallelism).
     """
     lines = df.select(F.col(value).cast("string").alias("value"), F.col(bucket).alias("bucket"))
-    lines = (lines.repartition(writers, "bucket") if writers else lines.repartition("bucket"))
-    lines.write.mode("append").partitionBy("bucket").text(path)
+    if writers:
+        lines = lines.repartition(writers)
+    lines.sortWithinPartitions("bucket").write.mode("append").partitionBy("bucket").text(path)
 
 
 def read_text_bucketed(spark, path: str) -> DataFrame:

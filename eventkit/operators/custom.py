@@ -27,7 +27,7 @@ def process_rows(df: DataFrame, setup: Callable[[], Callable[[dict], Iterable[di
     `setup()` runs once per task (open resources, compile patterns) and returns the
     per-row function, which maps a row (as a dict) to an iterable of output dicts.
     """
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = [f.name for f in out_schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,7 +132,7 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     in its task but not memory. `process(key, row, state)` yields output rows as dicts.
     """
     keys = list(keys)
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = [f.name for f in out_schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -287,7 +287,7 @@ def keyed_process_stream(events: DataFrame, key: str, order: Sequence[str], proc
     from eventkit.operators.custom import KeyedState
 
     ship_package(events.sparkSession)
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = [f.name for f in out_schema.fields]
     order = list(order)
     timeout = (GroupStateTimeout.ProcessingTimeTimeout if ttl_seconds

@@ -19,14 +19,17 @@ def write_text_bucketed(df: DataFrame, value: str, bucket: str, path: str,
                         writers: int | None = None) -> None:
     """Write one UTF-8 line per row (the value as text) into one folder per bucket.
 
-    Folders are named `bucket=<value>`. By default every task writes its own rows, sorted by
-    bucket so it keeps one file open at a time: no shuffle, and a busy hour is written by
-    as many tasks as hold it. `writers` instead spreads the rows round-robin over that many
-    writing tasks (a fixed sink parallelism).
+    Folders are named `bucket=<value>`. By default rows are rebalanced by bucket: each
+    bucket's rows go to few tasks, so few files are written per bucket, while adaptive
+    execution splits a busy hour over several tasks and merges quiet ones. `writers`
+    instead spreads the rows over that many writing tasks by bucket (a fixed sink
+    parallelism).
     """
     lines = df.select(F.col(value).cast("string").alias("value"), F.col(bucket).alias("bucket"))
     if writers:
-        lines = lines.repartition(writers)
+        lines = lines.repartition(writers, "bucket")
+    else:
+        lines = lines.hint("rebalance", "bucket")
     lines.sortWithinPartitions("bucket").write.mode("append").partitionBy("bucket").text(path)
 
 

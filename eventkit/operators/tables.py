@@ -44,10 +44,13 @@ def insert_new(batch: DataFrame, path: str, key: Sequence[str], schema: T.Struct
                     cond = cond | match
                 existing = existing.where(cond)
         fresh = fresh.join(existing.select(*key), list(key), "left_anti")
-    writer = fresh.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # Cluster rows by partition value so each partition is written by few tasks (busy
+        # values are split by adaptive execution) instead of one file per task and value.
+        fresh.hint("rebalance", *partition_by).write.mode("append").partitionBy(
+            *partition_by).parquet(path)
+    else:
+        fresh.write.mode("append").parquet(path)
     return fresh
 
 

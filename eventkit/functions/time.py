@@ -17,9 +17,11 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / MICROS_PER_DAY).cast("int"))
 
 
-def utc_format(ts: str | Column, pattern: str) -> Column:
-    """Format an instant as UTC wall-clock text with a datetime pattern."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), col_(ts)), pattern)
+def utc_hour_label(ts: str | Column) -> Column:
+    """UTC date and hour of an instant as text, such as 2024-03-04--07, computed from epoch
+    microseconds so no session time zone (or its daylight-saving shifts) takes part."""
+    hour = F.pmod(F.floor(F.unix_micros(col_(ts)) / 3_600_000_000), F.lit(24))
+    return F.concat(utc_date(ts).cast("string"), F.lit("--"), F.lpad(hour.cast("string"), 2, "0"))
 
 
 def floor_time(ts: str | Column, seconds: float) -> Column:

@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventkit.functions.time import utc_format
-
-HOUR_BUCKET_PATTERN = "yyyy-MM-dd--HH"
-
+from eventkit.functions.time import utc_hour_label
 
 def hour_bucket(ts: str) -> F.Column:
-    """Hourly folder name of an instant in UTC, such as 2024-03-04--07."""
-    return utc_format(ts, HOUR_BUCKET_PATTERN)
+    """Hourly folder name of an instant in UTC, yyyy-MM-dd--HH, such as 2024-03-04--07."""
+    return utc_hour_label(ts)
 
 
 def write_text_bucketed(df: DataFrame, value: str, bucket: str, path: str,

@@ -127,3 +127,16 @@ def test_large_values_expand_in_blocks(spark):
         got.setdefault(r.seq, []).append(r.k)
     assert {s: sorted(v) for s, v in got.items()} == {1: list(range(1, 6)), 2: list(range(1, 24)),
                                                         5: list(range(1, 41))}
+
+
+def test_hour_bucket_ignores_session_time_zone(spark):
+    from eventkit.sources.sinks import hour_bucket
+    instants = [1710036000000000, 1710054000000000, 1709510968843000]  # around a DST change
+    df = spark.createDataFrame([(u,) for u in instants], "u bigint").select(
+        F.timestamp_micros("u").alias("ts"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        labels = [r.b for r in df.select(hour_bucket("ts").alias("b")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert labels == ["2024-03-10--02", "2024-03-10--07", "2024-03-04--00"]

@@ -26,6 +26,8 @@ SAMPLE_PER_LABEL = 1500
 SAMPLE_CHARS = 20_000
 #: A feature labels tokens if it is so many times as frequent in toxic documents.
 TELLING = 8.0
+#: and if at least this share of them, and three, have it.
+SPREAD = 0.03
 STEPS = 60
 
 
@@ -93,7 +95,7 @@ def fit(texts: list[str], toxic: np.ndarray, toxic_share: float) -> Model:
     in_bad = np.bincount(pairs % size, toxic[pairs // size], size)
     in_good = np.bincount(pairs % size, ~toxic[pairs // size], size)
     ratio = ((in_bad + 0.5) / (bad + 1)) / ((in_good + 0.5) / (good + 1))
-    telling = (ratio >= TELLING) & (in_bad >= max(3, 0.005 * bad))
+    telling = (ratio >= TELLING) & (in_bad >= max(3, SPREAD * bad))
     telling[0] = False
     label = telling[slots].any(1) & toxic[found.text]
     same_line = np.concatenate([[False], found.line[1:] == found.line[:-1]])

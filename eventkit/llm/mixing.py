@@ -80,13 +80,15 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
         grouped, ["place"], ["key", "doc_id", "size"],
         F.floor(SLICES * (1 - F.exp(-F.col("key")))), sums={"upto": F.col("size")}), "sums")
     fits = F.col("upto") <= F.col("rest")
-    gaps = summed.groupBy("place").agg(
-        (F.first("rest") - F.coalesce(F.sum(F.when(fits, F.col("size"))), F.lit(0))).alias("gap"))
+    # A row per source: written, so that its size is known and the join need not shuffle documents.
+    gaps = saved(summed.groupBy("place").agg(
+        (F.first("rest") - F.coalesce(F.sum(F.when(fits, F.col("size"))), F.lit(0)))
+        .alias("gap")), "gaps")
     # Running sums of documents with words differ within a source, so they name a document.
-    nearest = summed.filter(~fits & (F.col("size") > 0)).join(gaps, "place") \
+    nearest = saved(summed.filter(~fits & (F.col("size") > 0)).join(gaps, "place") \
         .withColumn("miss", F.abs(F.col("size") - F.col("gap"))) \
         .filter((F.col("miss") < F.col("gap")) & (F.col("epochs") < MAX_EPOCHS)) \
-        .groupBy("place").agg(F.min(F.struct("miss", "upto"))["upto"].alias("last"))
+        .groupBy("place").agg(F.min(F.struct("miss", "upto"))["upto"].alias("last")), "nearest")
     copies = (F.col("epochs") + F.when(fits & (F.col("rest") > 0), 1)
               .when((F.col("upto") == F.col("last")) & (F.col("size") > 0), 1).otherwise(0))
     return summed.join(nearest, "place", "left").withColumn("copies", copies.cast("int")).select(

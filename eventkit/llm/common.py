@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from eventkit.session import new_work_dir, ship_package
 
+#: Rows that a task holds as Python values at once.
+BATCH_ROWS = 256
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -44,7 +46,9 @@ def map_rows(df: DataFrame, columns: dict[str, Column],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
         arrow = to_arrow_schema(target)
-        for out in rows(batch.to_pydict() for batch in batches):
+        parts = (batch.slice(at, BATCH_ROWS).to_pydict() for batch in batches
+                 for at in range(0, batch.num_rows, BATCH_ROWS))
+        for out in rows(parts):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out[field.name], field.type) for field in arrow], schema=arrow)
 

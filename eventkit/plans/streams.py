@@ -101,8 +101,7 @@ def stream_cart_catalog_share(spark: SparkSession, data_dir: str, root: str | No
     root = _root(spark, "stream_cart_catalog_share", root)
     tagged = tagged_arrivals(_stream(spark, data_dir, "cart_events", max_files),
                              _stream(spark, data_dir, "catalog_events", max_files))
-    tagged = tagged.withWatermark("arrival_ts", jobs.DEDUP_HORIZON).dropDuplicates(
-        ["side", "seq", "arrival_ts"])
+    tagged = tagged.dropDuplicates(["side", "seq", "arrival_ts"])
 
     def finish(counted: DataFrame, before: dict) -> DataFrame:
         own = F.when(F.col("side") == "cart", F.col("cart") + F.lit(before["cart"])) \

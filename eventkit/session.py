@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import uuid
 
@@ -55,13 +56,15 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, sinks and checkpoints: the session's spark.checkpoint.dir.
 
-    On a cluster this names shared storage. Only when nothing is configured (local runs,
-    tests) a fresh local folder is created and registered as the checkpoint directory.
+    On a cluster this must name shared storage, and leaving it unset is an error. Only for a
+    local master a fresh local folder is created and registered as the checkpoint directory.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     context_dir = jdir.get() if jdir.isDefined() else None
     root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eventkit-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -73,8 +76,8 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work root for one run of one job."""
     path = f"{work_root(spark)}/eventkit/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 

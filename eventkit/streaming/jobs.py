@@ -2,7 +2,7 @@
 
 Each function takes streaming DataFrames and returns a streaming DataFrame or a sink
 writer; the caller chooses trigger, sink and checkpoint. Copies of an event (same seq, same
-arrival) are dropped with state bounded by a watermark on arrival time.
+arrival) are dropped.
 """
 
 from __future__ import annotations
@@ -22,17 +22,21 @@ from eventkit.operators.prefix import running_aggregate, time_chunk
 from eventkit.session import ship_package
 from eventkit.streaming.runner import CarriedTotals, foreach_batch, write_batch
 
-DEDUP_HORIZON = "1 hour"
-
 
 def _interval(seconds: float) -> str:
     return f"{int(round(seconds * 1000))} milliseconds"
 
 
-def drop_copies(stream: DataFrame, time_col: str = "arrival_ts", horizon: str = DEDUP_HORIZON,
-                key: str = "seq") -> DataFrame:
-    """Drop redelivered copies; the watermark on `time_col` bounds the de-duplication state."""
-    return stream.withWatermark(time_col, horizon).dropDuplicates([key, time_col])
+def _tolerance(delay_seconds: float) -> str:
+    """The watermark delay that accepts events exactly `delay_seconds` behind the latest one:
+    Spark drops times equal to the watermark, so it is set one millisecond lower."""
+    return _interval(delay_seconds + 0.001)
+
+
+def drop_copies(stream: DataFrame, time_col: str = "arrival_ts", key: str = "seq") -> DataFrame:
+    """Drop redelivered copies. There is no watermark here, since one would also drop every older
+    event; the keys seen so far stay in the state store."""
+    return stream.dropDuplicates([key, time_col])
 
 
 def windowed_counts(events: DataFrame, ts: str, size_seconds: float, delay_seconds: float,
@@ -40,7 +44,7 @@ def windowed_counts(events: DataFrame, ts: str, size_seconds: float, delay_secon
                     slide_seconds: float | None = None) -> DataFrame:
     """Counts per event-time tumbling (or sliding) window, each emitted once after the
     watermark passes the window's end (append mode); rows behind a closed window are dropped."""
-    deduped = events.withWatermark(ts, _interval(delay_seconds)).dropDuplicates(["seq", ts])
+    deduped = events.withWatermark(ts, _tolerance(delay_seconds)).dropDuplicates(["seq", ts])
     agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
     window = (F.window(ts, _interval(size_seconds)) if slide_seconds is None
               else F.window(ts, _interval(size_seconds), _interval(slide_seconds)))
@@ -144,7 +148,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_time: str, r
     width = max(hi_us - lo_us, 1)
 
     def side(df: DataFrame, time_col: str, prefix: str, bucket: Column) -> DataFrame:
-        d = df.where(F.col(key).isNotNull()).withWatermark(time_col, _interval(delay_seconds))
+        d = df.where(F.col(key).isNotNull()).withWatermark(time_col, _tolerance(delay_seconds))
         d = d.dropDuplicates(["seq", time_col]).withColumn("_bucket", bucket)
         return d.select(*[F.col(c).alias(prefix + c) for c in d.columns])
 
@@ -232,7 +236,7 @@ def with_event_time(stream: DataFrame, column: str, delay_seconds: float,
     """Declare the event-time column (cast to TIMESTAMP) and the disorder it tolerates."""
     target = name or column
     out = stream.withColumn(target, F.col(column).cast("timestamp"))
-    return out.withWatermark(target, _interval(delay_seconds))
+    return out.withWatermark(target, _tolerance(delay_seconds))
 
 
 def processing_time_counts(stream: DataFrame, size_seconds: float) -> DataFrame:
@@ -250,7 +254,7 @@ def session_counts(events: DataFrame, ts: str, gap_seconds: float, delay_seconds
                    keys: Sequence[str] = ()) -> DataFrame:
     """Rows (or rows meeting `cond`) per event-time session with an inclusive gap; a stream
     needs a key, so an unkeyed session uses a constant one."""
-    deduped = events.withWatermark(ts, _interval(delay_seconds)).dropDuplicates(["seq", ts])
+    deduped = events.withWatermark(ts, _tolerance(delay_seconds)).dropDuplicates(["seq", ts])
     group = list(keys) or [F.lit(0).alias("_all")]
     agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
     counted = deduped.groupBy(F.session_window(ts, _interval(gap_seconds)).alias("s"), *group).agg(

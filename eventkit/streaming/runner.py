@@ -14,17 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventkit.sources import files
 
-DEFAULT_TIMEOUT_SECONDS = 1800
 
-
-def run_available(writer: DataStreamWriter, timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS
-                  ) -> StreamingQuery:
-    """Process everything available now, then stop; never waits without a time limit."""
+def run_available(writer: DataStreamWriter) -> StreamingQuery:
+    """Process everything available now, however long it takes, then stop."""
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout_seconds} s")
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(str(error))

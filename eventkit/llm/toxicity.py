@@ -86,31 +86,40 @@ def _summary(chance: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
                      np.log1p(size)], 1)
 
 
+def _sample_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature slots, text and line of all tokens, worked out for a few texts at a time."""
+    parts, lines = [], 0
+    for start, some in tokens.chunks(texts):
+        found = tokens.tokenize(some, BEGINNINGS)
+        parts.append((features(found).astype(np.int32), found.text + start, found.line + lines))
+        lines += sum(t.count("\n") + 1 for t in some)
+    return tuple(np.concatenate(part) for part in zip(*parts, strict=True))
+
+
 def fit(texts: list[str], toxic: np.ndarray, toxic_share: float) -> Model:
     """Learn from whole texts and their labels; toxic_share is that of all labelled texts."""
-    found = tokens.tokenize(texts, BEGINNINGS)
-    slots = features(found)
+    slots, text, line = _sample_tokens(texts)
     size, (bad, good) = 1 << SLOT_BITS, (toxic.sum(), (~toxic).sum())
-    pairs = np.unique(found.text[:, None] * size + slots)
+    pairs = np.unique(text[:, None] * size + slots)
     in_bad = np.bincount(pairs % size, toxic[pairs // size], size)
     in_good = np.bincount(pairs % size, ~toxic[pairs // size], size)
     ratio = ((in_bad + 0.5) / (bad + 1)) / ((in_good + 0.5) / (good + 1))
     telling = (ratio >= TELLING) & (in_bad >= max(3, SPREAD * bad))
     telling[0] = False
-    label = telling[slots].any(1) & toxic[found.text]
-    same_line = np.concatenate([[False], found.line[1:] == found.line[:-1]])
+    label = telling[slots].any(1) & toxic[text]
+    same_line = np.concatenate([[False], line[1:] == line[:-1]])
     before = np.concatenate([[False], label[:-1]]) & same_line
     moved = np.array([(label & ~before).sum(), (~label & before).sum(), (label & before).sum()])
     weights, moves = np.zeros(size), np.array([-3.0, 0.0, 0.0])
     speed, count = [np.zeros(size), np.zeros(3)], np.bincount(slots.ravel(), minlength=size) + 5.0
     for _ in range(STEPS):
-        chance, expected = marginals(weights[slots].sum(1), found.line, moves)
+        chance, expected = marginals(weights[slots].sum(1), line, moves)
         step = np.bincount(slots.ravel(), np.repeat(label - chance, slots.shape[1]), size)
         speed[0] = 0.8 * speed[0] + 2.0 * (step - 0.01 * weights) / count
         speed[1] = 0.8 * speed[1] + (moved - expected) / (moved.sum() + expected.sum() + 5.0)
         weights, moves = weights + speed[0], np.clip(moves + speed[1], -8, 8)
-    chance, _ = marginals(weights[slots].sum(1), found.line, moves)
-    rows = _summary(chance, found.text, len(texts))
+    chance, _ = marginals(weights[slots].sum(1), line, moves)
+    rows = _summary(chance, text, len(texts))
     share = np.where(toxic, toxic_share / max(bad, 1), (1 - toxic_share) / max(good, 1))
     score = np.zeros(rows.shape[1])
     for _ in range(30):  # Newton's method for a logistic regression

@@ -40,23 +40,18 @@ def _to_sink(spark: SparkSession, stream: DataFrame, root: str, schema: T.Struct
     return spark.read.schema(schema).parquet(f"{root}/sink")
 
 
-USER_COUNT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
-                                  T.StructField("user_id", T.StringType()),
-                                  T.StructField("event_count", T.LongType())])
+def _user_counts(spark: SparkSession, events: DataFrame, name: str, root: str) -> DataFrame:
+    run_available(jobs.running_count_sink(events, "user_id", name, f"{root}/sink",
+                                          f"{root}/checkpoint"))
+    schema = T.StructType.fromDDL(f"seq bigint, user_id string, {name} bigint, version bigint")
+    return jobs.latest_counts(read_batches(spark, f"{root}/sink", schema), "user_id", name)
 
 
 def stream_user_event_counts(spark: SparkSession, data_dir: str, root: str | None = None,
                              max_files: int | None = None) -> DataFrame:
-    """Per-user running event count from cart events read as a stream, in keyed state."""
+    """Per-user running event count from cart events read as a stream."""
     root = _root(spark, "stream_user_event_counts", root)
-    events = _stream(spark, data_dir, "cart_events", max_files).select("seq", "user_id", "arrival_ts")
-    out = jobs.running_count_by_key(events, "user_id", "event_count")
-    return _to_sink(spark, out, root, USER_COUNT_SCHEMA)
-
-
-HIGH_COUNT_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
-                                  T.StructField("user_id", T.StringType()),
-                                  T.StructField("high_count", T.LongType())])
+    return _user_counts(spark, _stream(spark, data_dir, "cart_events", max_files), "event_count", root)
 
 
 def resumable_high_quantity_counts(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -68,9 +63,7 @@ def resumable_high_quantity_counts(spark: SparkSession, data_dir: str, root: str
     events = _stream(spark, data_dir, "cart_events", max_files)
     qualifying = events.where((F.col("event_type") == "add")
                               & (F.col("quantity") > ALERT_THRESHOLD))
-    out = jobs.running_count_by_key(qualifying.select("seq", "user_id", "arrival_ts"), "user_id",
-                                    "high_count")
-    return _to_sink(spark, out, root, HIGH_COUNT_SCHEMA)
+    return _user_counts(spark, qualifying, "high_count", root)
 
 
 FIRINGS_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),

@@ -79,6 +79,10 @@ SCHEMAS = {
 }
 
 
+#: What a stream's micro-batch reads of a table unless the caller sets a number of files.
+MICRO_BATCH_BYTES = 64 << 30
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -91,10 +95,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
     """Read a table's Parquet files as a stream: a folder of files (new files are picked up
-    as they arrive, oldest first) or a single file."""
+    as they arrive, oldest first) or a single file. A micro-batch takes so many files, or else
+    files of MICRO_BATCH_BYTES together."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MICRO_BATCH_BYTES))
     if path.endswith(".parquet") and not _is_dir(spark, path):
         folder, _, file_name = path.rpartition("/")
         reader = reader.option("pathGlobFilter", file_name)

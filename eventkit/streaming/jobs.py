@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,8 @@ from eventkit.functions.time import floor_time
 from eventkit.operators import joins
 from eventkit.operators.prefix import running_aggregate, time_chunk
 from eventkit.session import ship_package
-from eventkit.streaming.runner import CarriedTotals, foreach_batch, write_batch
+from eventkit.streaming.runner import (CarriedTotals, batch_folder, foreach_batch, read_batches,
+                                       read_version, write_batch)
 
 
 def _interval(seconds: float) -> str:
@@ -54,31 +54,49 @@ def windowed_counts(events: DataFrame, ts: str, size_seconds: float, delay_secon
                           F.col("w.end").alias("window_end"), name)
 
 
-def running_count_by_key(events: DataFrame, key: str, name: str,
-                         order: Sequence[str] = ("arrival_ts", "seq")) -> DataFrame:
-    """Per-key running event count as keyed value state: one output row per event.
+def running_count_sink(events: DataFrame, key: str, name: str, sink: str, checkpoint: str,
+                       chunk_seconds: float = 3600):
+    """foreachBatch sink for running event counts per key, in order of arrival_ts and seq.
 
-    A key's rows within a micro-batch are sorted by `order` before the count advances, so
-    the result equals the batch form whenever micro-batches follow arrival order.
+    The checkpoint holds all events so far and, per key, their number and the latest one's place.
+    A micro-batch continues the counts of its keys, in parallel chunks of arrival time. If it
+    brings a key an event from before that place, the key's events are all counted again, and the
+    new rows replace the old ones for readers (see `latest_counts`). So the result does not
+    depend on the order in which files arrive.
     """
-    ship_package(events.sparkSession)
-    deduped = drop_copies(events)
-    out_schema = T.StructType([T.StructField("seq", T.LongType()),
-                               T.StructField(key, T.StringType()),
-                               T.StructField(name, T.LongType())])
-    order = list(order)
-
-    def advance(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-                ) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order)
-        before = state.get[0] if state.exists else 0
-        counts = before + np.arange(1, len(rows) + 1, dtype="int64")
-        state.update((int(before + len(rows)),))
-        yield pd.DataFrame({"seq": rows["seq"].astype("int64").to_numpy(), key: k[0],
-                            name: counts})
+    spark = events.sparkSession
+    place = F.struct("arrival_ts", "seq")
+    counts_schema = f"{key} string, total bigint, last struct<arrival_ts: timestamp, seq: bigint>"
 
-    return deduped.groupBy(key).applyInPandasWithState(
-        advance, out_schema, "count long", "append", GroupStateTimeout.NoTimeout)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{checkpoint}/events", batch_id)
+        new = spark.read.schema(batch.schema).parquet(batch_folder(f"{checkpoint}/events", batch_id))
+        known = read_version(spark, f"{checkpoint}/counts", batch_id, counts_schema)
+        keys = new.groupBy(key).agg(F.count("*").alias("n"), F.min(place).alias("first"),
+                                    F.max(place).alias("latest")).join(known, key, "full_outer")
+        changed = keys.filter("n is not null")
+        again = F.coalesce(F.col("first") < F.col("last"), F.lit(False))
+        rows = new.join(changed.filter(~again).select(
+            key, F.coalesce("total", F.lit(0)).alias("before")), key)
+        recounted = changed.filter(again).select(key, F.lit(0).cast("bigint").alias("before"))
+        if not recounted.isEmpty():
+            rows = rows.unionByName(read_batches(spark, f"{checkpoint}/events", batch.schema)
+                                    .join(recounted, key))
+        counted = running_aggregate(rows, [key], ["arrival_ts", "seq"],
+                                    time_chunk("arrival_ts", chunk_seconds), sums={name: F.lit(1)})
+        write_batch(counted.select("seq", key, (F.col(name) + F.col("before")).alias(name),
+                                   F.lit(batch_id).cast("bigint").alias("version")), sink, batch_id)
+        write_batch(keys.select(
+            key, (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total"),
+            F.greatest("last", "latest").alias("last")), f"{checkpoint}/counts", batch_id)
+
+    return foreach_batch(drop_copies(events.select("seq", key, "arrival_ts")), checkpoint, handle)
+
+
+def latest_counts(written: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows of a running_count_sink, each event's newest count only."""
+    newest = F.max(F.struct("version", key, name)).alias("row")
+    return written.groupBy("seq").agg(newest).select("seq", f"row.{key}", f"row.{name}")
 
 
 def window_count_firings_sink(events: DataFrame, time_col: str, size_seconds: float, every: int,
@@ -99,17 +117,11 @@ def window_count_firings_sink(events: DataFrame, time_col: str, size_seconds: fl
     latest = CarriedTotals(spark, f"{checkpoint}/latest", {"max_us": None})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from eventkit.sources import files
         before_max = latest.before(batch_id)["max_us"]
         t = F.unix_micros(F.col(time_col))
         counts = (batch.groupBy((t - F.pmod(t, F.lit(size_us))).alias("w"))
                   .agg(F.count(F.lit(1)).alias("n"), F.max(t).alias("last")))
-        done = [v for v in files.versions(spark, state_root, prefix="batch=")
-                if v < batch_id and files.committed(spark, f"{state_root}/batch={v:012d}")]
-        if done:
-            carried = spark.read.parquet(f"{state_root}/batch={max(done):012d}")
-        else:
-            carried = spark.createDataFrame([], "w bigint, total bigint")
+        carried = read_version(spark, state_root, batch_id, "w bigint, total bigint")
         merged = (counts.join(carried, "w", "full_outer")
                   .select("w", F.coalesce("total", F.lit(0)).alias("before"),
                           (F.coalesce("total", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("after"),
@@ -125,8 +137,7 @@ def window_count_firings_sink(events: DataFrame, time_col: str, size_seconds: fl
         now = max(v for v in (before_max, batch_max) if v is not None) if (
             before_max is not None or batch_max is not None) else None
         still_open = merged if now is None else merged.where(F.col("w") + size_us > F.lit(now))
-        still_open.select("w", F.col("after").alias("total")).write.mode("overwrite").parquet(
-            f"{state_root}/batch={batch_id:012d}")
+        write_batch(still_open.select("w", F.col("after").alias("total")), state_root, batch_id)
         latest.save(batch_id, {"max_us": now})
         merged.unpersist()
 

@@ -59,6 +59,15 @@ def _batch_paths(spark: SparkSession, root: str) -> list[str]:
     return [batch_folder(root, i) for i in fs_ids]
 
 
+def read_version(spark: SparkSession, root: str, before: int, schema: str) -> DataFrame:
+    """What write_batch last wrote under `root` before batch `before`; no rows if nothing was."""
+    done = [v for v in files.versions(spark, root, prefix="batch=")
+            if v < before and files.committed(spark, batch_folder(root, v))]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batch_folder(root, max(done)))
+
+
 class CarriedTotals:
     """Small totals carried from one micro-batch to the next, stored beside the checkpoint.
 

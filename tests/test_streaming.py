@@ -78,6 +78,20 @@ def test_stream_equals_batch_over_many_batches(spark, replay, stream_fn, batch_f
     assert got == want
 
 
+@pytest.mark.parametrize("stream_fn,batch_fn", [
+    (streams.stream_user_event_counts, cart_state.user_event_counts),
+    (streams.resumable_high_quantity_counts, cart_state.high_quantity_counts),
+    (streams.stream_dynamic_quantity_alerts, cart.dynamic_quantity_alerts),
+])
+def test_files_may_arrive_in_any_order(spark, data_root, tmp_path, stream_fn, batch_fn):
+    split_by_arrival(f"{data_root}/odd", str(tmp_path), 4)
+    for i, at in enumerate((2, 0, 3, 1)):
+        os.utime(tmp_path / "cart_events.parquet" / f"part-{i:04d}.parquet",
+                 (1_700_000_000 + at, 1_700_000_000 + at))
+    got = rows_of_spark(stream_fn(spark, str(tmp_path), max_files=1))
+    assert got == rows_of_spark(batch_fn(spark, str(tmp_path)))
+
+
 def test_stream_joins_keep_on_time_pairs(spark, replay):
     got = rows_of_spark(streams.stream_cart_catalog_interval_join(spark, replay, max_files=1))
     want = rows_of_spark(cart_catalog.cart_catalog_interval_join(spark, replay))

@@ -39,6 +39,16 @@ def last_partition(key: Column, partitions: int) -> Column:
     return F.lit(partitions - 1)
 
 
+def hash_code_partition(key: Column, partitions: int) -> Column:
+    """A partitioner by the text's hash code: h becomes 31 * h + c for each UTF-16 unit c, in
+    signed 32-bit arithmetic."""
+    units = F.regexp_extract_all(F.hex(F.encode(key, "UTF-16BE")), F.lit("(.{4})"))
+    wrapped = F.aggregate(units, F.lit(0).cast("bigint"), lambda h, unit: F.pmod(
+        31 * h + F.conv(unit, 16, 10).cast("bigint"), F.lit(1 << 32)))
+    signed = F.pmod(wrapped + (1 << 31), F.lit(1 << 32)) - (1 << 31)
+    return F.pmod(signed, F.lit(partitions))
+
+
 def rebalance(df: DataFrame, partitions: int) -> DataFrame:
     """Spread rows evenly over partitions regardless of key (round-robin exchange)."""
     return with_partition_id(df.repartition(partitions))

@@ -322,6 +322,12 @@ def cart_partition_custom(spark: SparkSession, data_dir: str) -> DataFrame:
                                    LAYOUT_PARTITIONS)
 
 
+def cart_partition_by_hash_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cart row routed by the hash code of its user_id, which spreads users evenly."""
+    return layout.partition_custom(cart_events(spark, data_dir), layout.hash_code_partition, "user_id",
+                                   LAYOUT_PARTITIONS)
+
+
 def cart_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cart row spread evenly over partitions, whatever the user skew."""
     return layout.rebalance(cart_events(spark, data_dir), LAYOUT_PARTITIONS)

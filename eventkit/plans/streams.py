@@ -274,6 +274,14 @@ def registrations_tumbling_stream(spark: SparkSession, events: DataFrame, root:
     return _to_sink(spark, out, root, REGISTRATION_COUNT_SCHEMA)
 
 
+def server_events_per_type_stream(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
+    """3-second counts per event type on a server-event stream with a 1 s watermark."""
+    out = jobs.windowed_counts(events.select("seq", "event_type", "ts"), "ts", 3, 1.0,
+                               keys=["event_type"])
+    return _to_sink(spark, out, root, T.StructType.fromDDL(
+        "window_start timestamp, window_end timestamp, event_type string, events bigint"))
+
+
 HISTORY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                                T.StructField("user_id", T.StringType()),
                                T.StructField("history", T.ArrayType(T.LongType())),

@@ -41,17 +41,17 @@ def drop_copies(stream: DataFrame, time_col: str = "arrival_ts", key: str = "seq
 
 def windowed_counts(events: DataFrame, ts: str, size_seconds: float, delay_seconds: float,
                     cond: Column | None = None, name: str = "events",
-                    slide_seconds: float | None = None) -> DataFrame:
-    """Counts per event-time tumbling (or sliding) window, each emitted once after the
+                    slide_seconds: float | None = None, keys: Sequence[str] = ()) -> DataFrame:
+    """Counts per event-time tumbling (or sliding) window and keys, each emitted once after the
     watermark passes the window's end (append mode); rows behind a closed window are dropped."""
     deduped = events.withWatermark(ts, _tolerance(delay_seconds)).dropDuplicates(["seq", ts])
     agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
     window = (F.window(ts, _interval(size_seconds)) if slide_seconds is None
               else F.window(ts, _interval(size_seconds), _interval(slide_seconds)))
-    counted = deduped.groupBy(window.alias("w")).agg(
+    counted = deduped.groupBy(window.alias("w"), *keys).agg(
         agg.cast("bigint").alias(name))
     return counted.select(F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), name)
+                          F.col("w.end").alias("window_end"), *keys, name)
 
 
 def running_count_sink(events: DataFrame, key: str, name: str, sink: str, checkpoint: str,

@@ -140,3 +140,23 @@ def test_hour_bucket_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert labels == ["2024-03-10--02", "2024-03-10--07", "2024-03-04--00"]
+
+
+def test_hash_code_partitioner(spark):
+    from pyspark.sql import functions as F
+
+    from eventkit.operators.layout import hash_code_partition
+
+    def code(text):
+        h = 0
+        data = text.encode("utf-16-be")
+        for i in range(0, len(data), 2):
+            h = (31 * h + int.from_bytes(data[i:i + 2], "big")) % 2 ** 32
+        return h - 2 ** 32 if h >= 2 ** 31 else h
+
+    texts = ["Bob", "", "a longer name that wraps", "\u00e9\U0001f600", "polygenelubricants"]
+    assert code("Bob") == 66965
+    rows = spark.createDataFrame([(t,) for t in texts], "k string")
+    for n in (8, 7):
+        got = [r[0] for r in rows.select(hash_code_partition(F.col("k"), n)).collect()]
+        assert got == [code(t) % n for t in texts]

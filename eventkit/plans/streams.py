@@ -203,12 +203,14 @@ STRINGS_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()),
 
 
 def topic_read_strings(spark: SparkSession, data_dir: str, root: str | None = None,
-                       bootstrap_servers: str | None = None) -> DataFrame:
+                       bootstrap_servers: str | None = None, kafka_options: dict | None = None
+                       ) -> DataFrame:
     """The request topic from its earliest offset as UTF-8 text values; offsets are kept in
     the checkpoint."""
     root = _root(spark, "topic_read_strings", root)
     records = read_topic(spark, REQUEST_TOPIC, bootstrap_servers=bootstrap_servers,
-                         records_path=table_path(data_dir, "payload_messages"))
+                         records_path=table_path(data_dir, "payload_messages"),
+                         kafka_options=kafka_options)
     return _to_sink(spark, topic_strings(records), root, STRINGS_SCHEMA)
 
 
@@ -221,12 +223,14 @@ PAYLOAD_ROW_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()),
 
 
 def topic_read_payloads(spark: SparkSession, data_dir: str, root: str | None = None,
-                        bootstrap_servers: str | None = None) -> DataFrame:
+                        bootstrap_servers: str | None = None, kafka_options: dict | None = None
+                        ) -> DataFrame:
     """The request topic as a stream of typed payload rows; messages that cannot be decoded
     go to a quarantine with offset and error."""
     root = _root(spark, "topic_read_payloads", root)
     records = read_topic(spark, REQUEST_TOPIC, bootstrap_servers=bootstrap_servers,
-                         records_path=table_path(data_dir, "payload_messages"))
+                         records_path=table_path(data_dir, "payload_messages"),
+                         kafka_options=kafka_options)
     run_available(decoded_payload_sink(records, f"{root}/sink", f"{root}/quarantine",
                                        f"{root}/checkpoint"))
     return read_batches(spark, f"{root}/sink", PAYLOAD_ROW_SCHEMA)
@@ -238,18 +242,21 @@ RELAYED_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()),
 
 
 def payload_relay(spark: SparkSession, data_dir: str, root: str | None = None,
-                  bootstrap_servers: str | None = None) -> DataFrame:
+                  bootstrap_servers: str | None = None, kafka_options: dict | None = None
+                  ) -> DataFrame:
     """Relay decoded request payloads to the rendered topic as object text, at least once;
-    returns (source partition, source offset, value) of the records written."""
+    returns (source partition, source offset, value) of the records written. Of the options,
+    those for the Kafka client (kafka.*) hold for writing too."""
     root = _root(spark, "payload_relay", root)
     records = read_topic(spark, REQUEST_TOPIC, bootstrap_servers=bootstrap_servers,
-                         records_path=table_path(data_dir, "payload_messages"))
+                         records_path=table_path(data_dir, "payload_messages"),
+                         kafka_options=kafka_options)
     run_available(relay_sink(records, RENDERED_TOPIC, f"{root}/quarantine", f"{root}/checkpoint",
-                             bootstrap_servers=bootstrap_servers,
-                             archive_root=f"{root}/{RENDERED_TOPIC}"))
-    if bootstrap_servers:
-        return spark.createDataFrame([], RELAYED_SCHEMA)
-    return read_batches(spark, f"{root}/{RENDERED_TOPIC}").select(*[f.name for f in RELAYED_SCHEMA])
+                             archive_root=f"{root}/{RENDERED_TOPIC}",
+                             bootstrap_servers=bootstrap_servers, kafka_options={
+                                 k: v for k, v in (kafka_options or {}).items()
+                                 if k.startswith("kafka.")}))
+    return read_batches(spark, f"{root}/{RENDERED_TOPIC}", RELAYED_SCHEMA)
 
 
 WINDOW_COUNT_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from eventkit.sources.tables import TOPIC_RECORDS, read_stream
 
+#: Records that a micro-batch takes from Kafka unless kafka_options say otherwise.
+BATCH_RECORDS = 10_000_000
+
 
 def read_topic(spark: SparkSession, topic: str, *, bootstrap_servers: str | None = None,
                records_path: str | None = None, streaming: bool = True,
@@ -22,7 +25,7 @@ def read_topic(spark: SparkSession, topic: str, *, bootstrap_servers: str | None
         reader = spark.readStream if streaming else spark.read
         reader = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("subscribe", topic).option("startingOffsets", starting_offsets))
-        for k, v in (kafka_options or {}).items():
+        for k, v in {"maxOffsetsPerTrigger": BATCH_RECORDS, **(kafka_options or {})}.items():
             reader = reader.option(k, v)
         return reader.load()
     if records_path is None:

@@ -30,14 +30,14 @@ def decoded_payload_sink(records: DataFrame, sink: str, quarantine: str, checkpo
 
 
 def relay_sink(records: DataFrame, out_topic: str, quarantine: str, checkpoint: str, *,
-               bootstrap_servers: str | None = None, archive_root: str | None = None,
-               type_name: str = "Payload"):
+               archive_root: str, bootstrap_servers: str | None = None,
+               kafka_options: dict | None = None, type_name: str = "Payload"):
     """foreachBatch sink relaying every parsable message, rendered as object text, to
     `out_topic` as a value-only record; unparsable messages go to the quarantine.
 
     Delivery is at least once: a batch that is replayed after a failure is written again.
-    Without brokers, each batch's records go to `archive_root/batch=<id>` with the source
-    partition and offset kept for auditing.
+    With or without brokers, each batch's records also go to `archive_root/batch=<id>` with
+    their source partition and offset, which tells what was relayed.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required")
@@ -47,8 +47,10 @@ def relay_sink(records: DataFrame, out_topic: str, quarantine: str, checkpoint:
         rendered = decoded.where(F.col("error").isNull()).select(
             "partition", "offset",
             F.encode(render_payload(type_name=type_name), "UTF-8").alias("value"))
-        target = batch_folder(archive_root, batch_id) if archive_root else None
-        write_topic(rendered, out_topic, bootstrap_servers=bootstrap_servers, records_path=target)
+        if bootstrap_servers:
+            write_topic(rendered, out_topic, bootstrap_servers=bootstrap_servers,
+                        kafka_options=kafka_options)
+        write_topic(rendered, out_topic, records_path=batch_folder(archive_root, batch_id))
         write_batch(decoded.where(F.col("error").isNotNull())
                     .select("topic", "partition", "offset", "error", "value"), quarantine, batch_id)
         decoded.unpersist()

@@ -20,12 +20,12 @@ from eventkit.operators.windows import _seconds
 from eventkit.session import ship_package
 
 
-def process_rows(df: DataFrame, setup: Callable[[], Callable[[dict], Iterable[dict]]],
+def process_rows(df: DataFrame, setup: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
                  schema: T.StructType | str) -> DataFrame:
-    """Run a caller function on every row, zero or more output rows each.
+    """Run a caller function over all rows, zero or more output rows each.
 
-    `setup()` runs once per task (open resources, compile patterns) and returns the
-    per-row function, which maps a row (as a dict) to an iterable of output dicts.
+    `setup()` runs once per task (open resources, compile patterns) and returns the function,
+    which maps a pandas frame with some of the rows to one with their output rows.
     """
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = [f.name for f in out_schema.fields]
@@ -33,8 +33,7 @@ def process_rows(df: DataFrame, setup: Callable[[], Callable[[dict], Iterable[di
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fn = setup()
         for batch in batches:
-            out = [r for row in batch.to_dict("records") for r in fn(row)]
-            yield pd.DataFrame(out, columns=names)
+            yield fn(batch)[names]
 
     ship_package(df.sparkSession)
     return df.mapInPandas(run, out_schema)

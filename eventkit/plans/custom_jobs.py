@@ -21,16 +21,15 @@ RECENT_SKUS = 3
 
 def sku_unit_rows():
     """Set-up once per task: a SKU normaliser; per add event, one row per unit."""
-    pattern = re.compile(r"\s+")
+    spaces = re.compile(r"\s+")
 
-    def per_row(row: dict):
-        if row["event_type"] != "add" or row["sku"] is None or pd.isna(row["quantity"]):
-            return
-        sku = pattern.sub("", row["sku"]).upper()
-        for unit in range(1, int(row["quantity"]) + 1):
-            yield {"seq": row["seq"], "sku": sku, "unit": unit}
+    def expand(rows: pd.DataFrame) -> pd.DataFrame:
+        adds = rows[(rows["event_type"] == "add") & rows["sku"].notna() & (rows["quantity"] > 0)]
+        adds = adds.assign(sku=adds["sku"].astype(str).str.replace(spaces, "", regex=True).str.upper())
+        units = adds.loc[adds.index.repeat(adds["quantity"].astype(int))]
+        return units.assign(unit=units.groupby(level=0).cumcount().to_numpy() + 1)
 
-    return per_row
+    return expand
 
 
 def custom_row_function(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Caller-code operators reproduce built-in operators."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,10 +13,11 @@ def test_process_rows_expands_units(spark):
     df = cart_events(spark).where(F.col("event_type") == "add")
 
     def setup():
-        def per_row(row):
-            for unit in range(1, int(row["quantity"])):
-                yield {"seq": row["seq"], "unit": unit}
-        return per_row
+        def expand(rows):
+            units = [(seq, unit) for seq, n in zip(rows["seq"], rows["quantity"], strict=True)
+                     for unit in range(1, int(n))]
+            return pd.DataFrame(units, columns=["seq", "unit"])
+        return expand
 
     out = custom.process_rows(df, setup, "seq bigint, unit int")
     want = transforms.explode_units(df, keep=["seq"])

@@ -102,28 +102,24 @@ def threshold_ranges(thresholds: DataFrame, effective: str = "effective_ts",
 
 
 def asof_range_join(events: DataFrame, time_col: str, ranges: DataFrame, bucket_seconds: int = 3600,
-                    horizon: Column | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                    ) -> DataFrame:
+                    broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Attach to each event the range [range_start, range_end) that contains its time.
 
     Ranges are copied to every time bucket they overlap, giving an equi-join key, so no
-    event is compared with every range. Open-ended ranges stop at the bucket of the latest
-    event time. The bucketed range table is broadcast when its row count is within
-    `broadcast_limit` (counted first); beyond that it is shuffled on the bucket and adaptive
-    skew handling splits busy buckets. Events before the first range get no match.
+    event is compared with every range. All time after the start of the last range counts as
+    that start's bucket, so open-ended ranges need no end and only the ranges are read ahead.
+    The bucketed range table is broadcast when its row count is within `broadcast_limit`
+    (counted first); beyond that it is shuffled on the bucket and adaptive skew handling
+    splits busy buckets. Events before the first range get no match.
     """
-    width = bucket_seconds * 1_000_000
-    ev = events.withColumn("_bucket", F.floor(F.unix_micros(F.col(time_col)) / width))
-    if horizon is None:
-        last = events.agg(F.max(time_col).alias("m")).first()["m"]
-        if last is None:
-            return ev.join(ranges, F.lit(False), "inner").drop("_bucket")
-        horizon = F.lit(last)
-    end_bucket = F.floor(F.unix_micros(F.coalesce(F.col("range_end"), horizon)) / width)
-    start_bucket = F.floor(F.unix_micros(F.col("range_start")) / width)
-    bucketed = ranges.where(F.col("range_end").isNull() | (F.col("range_end") > F.col("range_start")))
-    bucketed = bucketed.withColumn(
-        "_bucket", F.explode(F.sequence(start_bucket, F.greatest(start_bucket, end_bucket))))
+    def bucket(time: str) -> Column:
+        return F.floor(F.unix_micros(F.col(time)) / (bucket_seconds * 1_000_000))
+
+    filled = ranges.where(F.col("range_end").isNull() | (F.col("range_end") > F.col("range_start")))
+    last = F.lit(filled.agg(F.max(bucket("range_start"))).first()[0]).cast("bigint")
+    ev = events.withColumn("_bucket", F.least(bucket(time_col), last))
+    bucketed = filled.withColumn("_bucket", F.explode(F.sequence(
+        bucket("range_start"), F.least(bucket("range_end"), last))))
     size = bucketed.count()
     right = F.broadcast(bucketed) if size <= broadcast_limit else bucketed
     cond = ((ev["_bucket"] == right["_bucket"]) & (ev[time_col] >= right["range_start"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventkit.functions.time import floor_time, millis_between
 from eventkit.operators import joins, lateness, layout, transforms, windows
+from eventkit.operators.tables import insert_new
 from eventkit.session import new_work_dir, work_root
 from eventkit.sources.tables import cart_events, thresholds
 
@@ -152,13 +153,14 @@ def cart_late_rows_dropped(spark: SparkSession, data_dir: str, late_rows_path: s
                            ) -> DataFrame:
     """3-second event-time counts after dropping events whose window closed before arrival.
 
-    The dropped events, with their watermark, are written to a late-rows table first.
+    The dropped events, with their watermark, are added to a late-rows table first; those
+    that it holds already are not added again.
     """
     work_root(spark)
     flagged = late_cart_events(spark, data_dir).checkpoint()
     path = late_rows_path or new_work_dir(spark, "cart_late_rows") + "/late_rows"
-    (flagged.where(F.col("late")).select("seq", "ts", "arrival_ts", "window_start", "watermark")
-     .write.mode("append").parquet(path))
+    late = flagged.where(F.col("late")).select("seq", "ts", "arrival_ts", "window_start", "watermark")
+    insert_new(late, path, ["seq"], late.schema)
     kept = flagged.where(~F.col("late"))
     return kept.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("events"))
 

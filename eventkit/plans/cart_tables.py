@@ -42,22 +42,19 @@ def ingest_cart_events(raw: DataFrame, table_path: str, quarantine_path: str) ->
     """Validate raw cart rows: unusable ones go to the quarantine with a reason, the rest to
     the table partitioned by UTC event date. Seqs already in either place are skipped, so
     ingesting the same files again changes nothing. Returns the table."""
-    spark = raw.sparkSession
-    work_root(spark)
-    checked = raw.withColumn("reason", rejection_reason()).distinct().checkpoint()
+    checked = raw.withColumn("reason", rejection_reason())
     accepted = (checked.where(F.col("reason").isNull()).drop("reason")
                 .withColumn("event_date", utc_date("ts")))
     rejected = checked.where(F.col("reason").isNotNull())
     insert_new(accepted, table_path, ["seq"], INGESTED, partition_by=["event_date"],
                exact_copies=True)
     insert_new(rejected, quarantine_path, ["seq"], QUARANTINED, exact_copies=True)
-    return spark.read.schema(INGESTED).parquet(table_path)
+    return raw.sparkSession.read.schema(INGESTED).parquet(table_path)
 
 
 def cart_events_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load cart events with their declared schema into a clean, de-duplicated table by
     event date, with a quarantine of rejected rows; returns the clean table."""
-    work_root(spark)
     base = root or new_work_dir(spark, "cart_events_ingest")
     return ingest_cart_events(cart_events(spark, data_dir), f"{base}/table", f"{base}/quarantine")
 

@@ -1,37 +1,51 @@
-"""Removal of passages that repeat across a corpus, by windows of three lines.
+"""Removal of passages that repeat across a corpus, by windows of up to three lines.
 
-Every three consecutive lines form a window; windows overlap. A window that occurs more than
-once anywhere keeps its first occurrence, in the order of document id and place. Lines covered
-by later occurrences are removed, unless a first occurrence covers them too, so that one whole
-copy of each passage stays. Blank lines are passed over and go with the lines around them.
+Every three consecutive lines form a window, and so do one or two lines of 50 words or more;
+windows overlap. A window that occurs more than once anywhere keeps its first occurrence, in the
+order of document id and place. Lines covered by later occurrences are removed, unless a first
+occurrence covers them too, so that one whole copy of each passage stays. Blank lines are passed
+over and go with the lines around them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventkit.llm.common import WORD
+
 WINDOW = 3
+#: Fewer lines than WINDOW form a window if they have so many words together.
+MIN_WORDS = 50
 
 
 def _windows(docs: DataFrame) -> DataFrame:
     """A row for each window: its document, first and last line, and a digest of its lines."""
     lines = docs.select("id", "text_key", F.filter(F.transform(
-        F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line"))),
+        F.split("text", "\n"), lambda line, i: F.struct(
+            i.alias("i"), line.alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words"))),
         lambda x: x["line"].rlike(r"\S")).alias("lines"))
-    count = F.size("lines") - WINDOW + 1
-    windows = F.transform(F.sequence(F.lit(0), count - 1), lambda k: F.struct(
-        F.get("lines", k)["i"].alias("first"), F.get("lines", k + WINDOW - 1)["i"].alias("last"),
-        F.unhex(F.md5(F.concat_ws("\n", *[F.get("lines", k + j)["line"]
-                                          for j in range(WINDOW)]).cast("binary"))).alias("digest")))
-    return lines.filter(count > 0).select("id", "text_key", F.inline(windows))
+
+    def windows(size: int) -> Column:
+        def forms_window(k: Column) -> Column:
+            inside = k + size <= F.size("lines")
+            words = sum((F.get("lines", k + j)["words"] for j in range(size)), F.lit(0))
+            return inside if size == WINDOW else inside & (words >= MIN_WORDS)
+        return F.transform(
+            F.filter(F.sequence(F.lit(0), F.size("lines")), forms_window), lambda k: F.struct(
+                F.get("lines", k)["i"].alias("first"),
+                F.get("lines", k + size - 1)["i"].alias("last"),
+                F.unhex(F.md5(F.concat_ws("\n", *[F.get("lines", k + j)["line"] for j in range(size)])
+                              .cast("binary"))).alias("digest")))
+    return lines.select("id", "text_key", F.inline(F.concat(
+        *[windows(size) for size in range(1, WINDOW + 1)])))
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (row, n_lines, n_removed, text): each row of `docs` as a struct, and its new text.
 
-    Null texts stay null and texts of fewer than three lines are unchanged. Rows equal in id and
-    text count as one document, so they do not remove each other's lines.
+    Null texts stay null. Rows equal in id and text count as one document, so they do not remove
+    each other's lines.
     """
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         F.col(doc_id).alias("id"), F.col(text).alias("text"),

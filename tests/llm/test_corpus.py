@@ -77,6 +77,15 @@ def test_first_occurrence_stays_whole(spark):
     assert rows == {1: "a\na\na", 2: "x\ny\nz\nw", 3: ""}
 
 
+def test_long_passages_on_one_or_two_lines_are_found(spark):
+    line, half = " ".join(f"w{i}" for i in range(50)), " ".join(f"h{i}" for i in range(25))
+    docs = spark.createDataFrame([
+        (1, f"{line}\na\n{half}\n\n{half} too"), (2, line), (3, f"b\n{half}\n{half} too\nc"),
+        (4, f"{half}\nd"), (5, "a")], "doc_id long, text string")
+    rows = {r.row.doc_id: r.text for r in repeated_lines.drop_repeated_lines(docs).collect()}
+    assert rows == {1: docs.first().text, 2: "", 3: "b\nc", 4: f"{half}\nd", 5: "a"}
+
+
 def test_source_targets_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 500)],
                                   "source string, source_size long")

@@ -2,9 +2,10 @@
 
 Every three consecutive lines form a window, and so do one or two lines of 50 words or more;
 windows overlap. A window that occurs more than once anywhere keeps its first occurrence, in the
-order of document id and place. Lines covered by later occurrences are removed, unless a first
-occurrence covers them too, so that one whole copy of each passage stays. Blank lines are passed
-over and go with the lines around them.
+order of document id and place. A later occurrence loses its lines if the first one stands in an
+earlier document. If it stands in the same document, lines that are also part of some first
+occurrence stay. So the text of every line removed is still there at an earlier place. Blank lines
+are passed over and go with the lines around them.
 """
 
 from __future__ import annotations
@@ -56,13 +57,19 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     repeated = windows.groupBy("digest").agg(F.min(place).alias("origin"),
                                              F.max(place).alias("latest")) \
         .filter(~F.col("origin").eqNullSafe(F.col("latest")))
+    origin = F.col("origin")
+    here = origin["id"].eqNullSafe(F.col("id")) & (origin["text_key"] == F.col("text_key"))
     marked = windows.join(repeated, "digest").select(
         "id", "text_key", F.sequence("first", "last").alias("covered"),
-        place.eqNullSafe(F.col("origin")).alias("original"))
+        F.when(~here, "elsewhere").when(origin["first"] == F.col("first"), "original")
+        .otherwise("again").alias("kind"))
+
+    def covered(kind: str) -> Column:
+        return F.flatten(F.collect_set(F.when(F.col("kind") == kind, F.col("covered"))))
     decided = marked.groupBy(F.col("id").alias("to_id"), F.col("text_key").alias("to_key")).agg(
-        F.flatten(F.collect_set(F.when(~F.col("original"), F.col("covered")))).alias("later"),
-        F.flatten(F.collect_set(F.when(F.col("original"), F.col("covered")))).alias("kept"))
-    removals = decided.select("to_id", "to_key", F.array_except("later", "kept").alias("removed")) \
+        *[covered(kind).alias(kind) for kind in ("elsewhere", "again", "original")])
+    removals = decided.select("to_id", "to_key", F.array_union(
+        "elsewhere", F.array_except("again", "original")).alias("removed")) \
         .filter(F.size("removed") > 0)
     split = keyed.join(removals, F.col("id").eqNullSafe(F.col("to_id"))
                        & (F.col("text_key") == F.col("to_key")), "left") \

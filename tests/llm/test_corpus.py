@@ -86,6 +86,13 @@ def test_long_passages_on_one_or_two_lines_are_found(spark):
     assert rows == {1: docs.first().text, 2: "", 3: "b\nc", 4: f"{half}\nd", 5: "a"}
 
 
+def test_copies_do_not_protect_what_an_earlier_document_has(spark):
+    docs = spark.createDataFrame([(1, "p\nq\nr"), (2, "a\nb\np\nq\nr\nc\nd"),
+                                  (3, "a\nb\np\nq\nr\nc\nd")], "doc_id long, text string")
+    rows = {r.row.doc_id: r.text for r in repeated_lines.drop_repeated_lines(docs).collect()}
+    assert rows == {1: "p\nq\nr", 2: "a\nb\nc\nd", 3: ""}
+
+
 def test_source_targets_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 500)],
                                   "source string, source_size long")

@@ -3,7 +3,9 @@
 Every source gets a budget of words. A budget that covers the whole source one or more times
 takes complete epochs first. What remains is filled with a weighted sample: each document draws
 an exponential key divided by its quality weight, and the documents with the smallest keys are
-taken as long as their sizes fit. The last document is the one nearest to what is then missing.
+taken as long as their sizes fit. Documents that are large against the target are settled first,
+and small ones then fill what is left, so a large one that does not fit ends no selection. The
+last document is the one nearest to what is then missing.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
 SEED = 17
+#: Documents of more than this share of their source's target count as large.
+LARGE = 0.005
 #: Slices of the key range in which a source's running sums are worked out.
 SLICES = 4096
 
@@ -56,6 +60,30 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
         .select("source", "source_size", "target", F.col("_place").alias("place"))
 
 
+def _large_documents(summed: DataFrame, large: Column) -> DataFrame:
+    """Per source: `large_words` in the large documents taken, and which of them were `added`.
+
+    Those whose running sum fits are taken. If all small documents together cannot fill what is
+    left, the next large ones that fit are added. Large documents are few: their number is bounded
+    by the source's size over its target, however many documents there are.
+    """
+    within = F.col("upto") <= F.col("rest")
+    sources = summed.groupBy("place").agg(
+        F.first("rest").alias("rest"), F.first("target").alias("target"),
+        F.coalesce(F.sum(F.when(~large, F.col("size"))), F.lit(0)).alias("small_words"),
+        F.coalesce(F.sum(F.when(large & within, F.col("size"))), F.lit(0)).alias("words"),
+        F.sort_array(F.collect_list(F.when(large & ~within, F.struct("upto", "size")))).alias("others"))
+
+    def add(done: Column, doc: Column) -> Column:
+        short = F.col("rest") - done["words"] - F.col("small_words") > LARGE * F.col("target")
+        return F.when(short & (done["words"] + doc["size"] <= F.col("rest")), F.struct(
+            (done["words"] + doc["size"]).alias("words"),
+            F.concat(done["added"], F.array(doc["upto"])).alias("added"))).otherwise(done)
+    none = F.struct(F.col("words"), F.array().cast("array<bigint>").alias("added"))
+    return sources.select("place", F.aggregate("others", none, add).alias("done")) \
+        .select("place", F.col("done.words").alias("large_words"), "done.added")
+
+
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
         weight: Column | None = None, seed: int = SEED) -> DataFrame:
     """How often the mix takes each row of `docs`.
@@ -76,10 +104,16 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
         .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
         .withColumnRenamed("source", "group"), "targets")
     grouped = sized.join(targets, F.col("source").eqNullSafe(F.col("group"))).drop("source", "group")
+    large = F.col("size") > LARGE * F.col("target")
     summed = saved(running_aggregate(
         grouped, ["place"], ["key", "doc_id", "size"],
-        F.floor(SLICES * (1 - F.exp(-F.col("key")))), sums={"upto": F.col("size")}), "sums")
-    fits = F.col("upto") <= F.col("rest")
+        F.floor(SLICES * (1 - F.exp(-F.col("key")))),
+        sums={"upto": F.col("size"), "small_upto": F.when(large, 0).otherwise(F.col("size"))}), "sums")
+    settled = summed.join(saved(_large_documents(summed, large), "large"), "place")
+    fits = F.when(large, (F.col("upto") <= F.col("rest")) | F.array_contains("added", F.col("upto"))) \
+        .otherwise(F.col("small_upto") <= F.col("rest") - F.col("large_words"))
+    summed = settled.withColumn("fits", fits)
+    fits = F.col("fits")
     # A row per source: written, so that its size is known and the join need not shuffle documents.
     gaps = saved(summed.groupBy("place").agg(
         (F.first("rest") - F.coalesce(F.sum(F.when(fits, F.col("size"))), F.lit(0)))

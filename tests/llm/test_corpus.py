@@ -114,6 +114,18 @@ def test_mix_meets_targets_and_repeats(spark, data_root, odd_docs, no_docs):
     assert mixing.mixed_documents(odd_docs).columns == odd_docs.columns
 
 
+def test_mix_meets_targets_beside_a_very_long_document(spark):
+    rng = random.Random(7)
+    sizes = [rng.randrange(20, 500) for _ in range(800)] + [100_000]
+    docs = spark.createDataFrame([(i, "w " * n, "a") for i, n in enumerate(sizes)]
+                                 + [(-1, "w " * 60_000, "b")],
+                                 "doc_id long, text string, source string").repartition(4)
+    for seed in (3, 5):
+        mixed = mixing.mix(docs, weight=F.lit(1.0), seed=seed).filter("doc_id >= 0")
+        taken, target = mixed.agg(F.sum("taken"), F.max("target")).first()
+        assert abs(taken - target) < 0.01 * target
+
+
 def test_quality_counts_and_verdicts(odd_docs, no_docs):
     rows = {r.doc_id: r for r in quality_rules.quality_report(odd_docs).collect()}
     assert (rows[8].n_words, rows[8].n_symbols, rows[8].word_chars) == (2, 6, 6)

@@ -2,8 +2,8 @@
 
 Every document is described by a few counts over its whole text. For each share derived from
 them, a quantile sketch per language and source gives the middle half of the documents, and a
-document far outside it is rejected. Sketches merge, so a source with few documents is judged
-by the merged sketch of its language instead.
+document far outside it is rejected. Sketches merge, and the quartiles of a source are averaged
+with those of its whole language: the more documents a source has, the more its own count.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ MAX_REPEAT_PERCENT = 50
 SHARES = {"symbol_share": 0.05, "repeat_share": 0.25, "line_share": 0.4, "word_length": 2.0}
 #: A document is far outside at this many widths of the middle half beyond its end.
 REACH = 4.0
-#: Groups with fewer documents are judged by their language's merged sketch.
-MIN_GROUP = 200
+#: In a group of so many documents, its own quartiles count as much as its language's.
+EVEN_GROUP = 50
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -77,7 +77,7 @@ def _shares() -> dict[str, Column]:
             "word_length": share("word_chars", "n_words")}
 
 
-def thresholds(counts: DataFrame, min_group: int = MIN_GROUP, reach: float = REACH) -> DataFrame:
+def thresholds(counts: DataFrame, even_group: int = EVEN_GROUP, reach: float = REACH) -> DataFrame:
     """Lower and upper limits of every share per (lang, source), from merged sketches."""
     passed = counts.filter(~failed()).select("lang", "source", *[
         value.alias(name) for name, value in _shares().items()])
@@ -87,10 +87,12 @@ def thresholds(counts: DataFrame, min_group: int = MIN_GROUP, reach: float = REA
     languages = groups.groupBy(F.col("lang").alias("whole_lang")).agg(
         *[F.kll_merge_agg_double(name).alias(f"whole_{name}") for name in SHARES])
     both = groups.join(languages, F.col("lang").eqNullSafe(F.col("whole_lang")))
-    quartiles = both.select("lang", "source", *[
-        F.kll_sketch_get_quantile_double(
-            F.when(F.col("n") >= min_group, F.col(name)).otherwise(F.col(f"whole_{name}")),
-            F.array(F.lit(0.25), F.lit(0.75))).alias(name) for name in SHARES])
+    own = F.col("n") / (F.col("n") + even_group)
+    ends = F.array(F.lit(0.25), F.lit(0.75))
+    quartiles = both.select("lang", "source", *[F.zip_with(
+        F.kll_sketch_get_quantile_double(name, ends),
+        F.kll_sketch_get_quantile_double(f"whole_{name}", ends),
+        lambda group, whole: own * group + (1 - own) * whole).alias(name) for name in SHARES])
     limits = []
     for name, least in SHARES.items():
         low, high = F.get(name, 0), F.get(name, 1)

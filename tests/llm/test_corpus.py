@@ -135,6 +135,16 @@ def test_quality_counts_and_verdicts(odd_docs, no_docs):
     assert quality_rules.keep_good(odd_docs).columns == odd_docs.columns
 
 
+def test_sources_of_any_size_are_judged_by_their_own_style(spark):
+    def text(i, mark):
+        return " ".join(f"word{i:04}x{j:03}{mark}" for j in range(60))
+    groups = {"prose": (1500, ""), "code": (199, "#"), "more code": (201, "#"), "scripts": (40, "#")}
+    rows = [(text(i, mark), "en", source) for source, (n, mark) in groups.items() for i in range(n)]
+    rows.append((text(0, "#" * 9), "en", "code"))
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, "text string, lang string, source string"))
+    assert Counter(r.source for r in kept.collect()) == {s: n for s, (n, _) in groups.items()}
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(400, 12)).round(2).tolist() * 2  # every vector twice: ties

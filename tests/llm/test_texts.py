@@ -22,6 +22,56 @@ def test_license_templates_take_optional_and_replaceable_words():
     assert not found("made by Ann with")
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN
+NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and
+the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR
+ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT
+LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR
+TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF
+ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by the organization. """
+NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
+
+
+def test_licenses_are_told_apart_by_their_whole_wording():
+    automaton = licenses.Automaton(licenses.TEMPLATES)
+
+    def labels(text):
+        places, score = automaton.scan(licenses.license_words(text.encode()))
+        assert (score == 1) == bool(places)
+        return {automaton.labels[t] for t in places}
+    assert labels(f"Copyright Ann Lee\n{MIT}\nimport os") == {"mit"}
+    assert not labels(MIT.replace("THE SOFTWARE IS", "The Software shall be used for Good. THE SOFTWARE IS"))
+    assert labels(BSD.format("")) == {"bsd-2"} and labels(BSD.format(NAMES)) == {"bsd-3"}
+    assert labels(BSD.format(ADVERTISING + NAMES)) == {"bsd-4"}
+    assert not labels(BSD.format("3. No use on Sundays."))
+    assert labels("It is under the BSD 3-Clause License") == {"bsd-3"}
+
+
 def test_license_scan(odd_docs, no_docs):
     rows = {r.doc_id: r for r in licenses.scan_licenses(odd_docs).collect()}
     assert rows[1].phrase_labels == "apache-2,mit" and rows[1].n_phrases == 2

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkit.llm import (bpe, importance, language, licenses, mixing, near_duplicates, quality_rules,
-                          repeated_lines, topk, toxicity)
+from eventkit.llm import (bpe, importance, language, licenses, mixing, near_duplicates, pieces,
+                          quality_rules, repeated_lines, topk, toxicity)
 from eventkit.llm.common import fold, read
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,26 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("content", 256).alias("decoded_sha256"))
 
 
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece counts of every document, with digests of its ids and of the decoded text.
+
+    For their digest, ids are written as unsigned 32-bit integers, lowest byte first.
+    """
+    model = pieces.read_model(PIECES)
+    decoded = pieces.decode_documents(
+        pieces.encode_documents(read(spark, data_dir, "documents"), model), model)
+
+    def turned(number: Column) -> Column:
+        i = number.cast("long")
+        return F.lpad(F.hex(F.shiftleft(i.bitwiseAND(0xFF), 24) + F.shiftleft(i.bitwiseAND(0xFF00), 8)
+                            + F.shiftright(i, 8).bitwiseAND(0xFF00) + F.shiftright(i, 24)), 8, "0")
+
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.unhex(F.array_join(F.transform("ids", turned), "")), 256)
+                          .alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts over every document's text and whether it passes its source's thresholds."""
     return quality_rules.quality_report(read(spark, data_dir, "documents"))

@@ -13,8 +13,8 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,7 +26,11 @@ MARK = "▁"
 #: Markers with what follows up to the next marker.
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 #: The table is emptied between texts when its words have more characters than this.
-TABLE_CHARS = 20_000_000
+TABLE_CHARS = 4_000_000
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class MarkedWordPieces:
@@ -43,7 +47,7 @@ class MarkedWordPieces:
 
     def _forget(self) -> None:
         # The model marks a text's start itself, so it can't be given a marker alone.
-        self._table = {MARK: [self._model.piece_to_id(MARK)]}
+        self._table = {MARK: _packed([self._model.piece_to_id(MARK)])}
         self._chars = 0
 
     def encode(self, text: str) -> np.ndarray:
@@ -51,11 +55,13 @@ class MarkedWordPieces:
         words = MARKED_WORD.findall(self._model.normalize(text))
         if self._chars > self._table_chars:
             self._forget()
-        new = list(set(words) - self._table.keys())
-        self._table.update(zip(new, self._model.encode([word[1:] for word in new], num_threads=1)))
+        new = [word for word in set(words) if word not in self._table]
+        ids = self._model.encode([word[1:] for word in new], num_threads=1)
+        self._table.update(zip(new, map(_packed, ids)))
         self._chars += sum(map(len, new))
-        ids = chain.from_iterable(map(self._table.__getitem__, words))
-        return np.fromiter(chain([self._model.bos_id()], ids, [self._model.eos_id()]), np.int32)
+        return np.frombuffer(b"".join([_packed([self._model.bos_id()]),
+                                       *map(self._table.__getitem__, words),
+                                       _packed([self._model.eos_id()])]), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return self._model.decode(ids)

@@ -3,12 +3,15 @@ quarantine, and a per-shopper state table merged as events arrive."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventkit.functions.time import utc_date
+from eventkit.functions.time import floor_time, utc_date
 from eventkit.operators.tables import insert_new, merge_state
+from eventkit.operators.totals import add_to_totals, read_totals
 from eventkit.session import new_work_dir, work_root
 from eventkit.sources.tables import CART_EVENTS, cart_events
 
@@ -121,3 +124,37 @@ SELECT user_id, count(*)::BIGINT AS event_count,
 FROM (SELECT DISTINCT seq, user_id, event_type, ts, arrival_ts FROM cart_events)
 GROUP BY user_id
 """
+
+
+HOURLY_TOTALS = ("hour_start timestamp, source string, events bigint, units_added bigint, "
+                 "units_removed bigint, batches bigint")
+
+
+def add_to_hourly_totals(delivery: DataFrame, root: str) -> None:
+    """Add a delivery of cart events to the table of hourly totals per channel under `root`."""
+    units = {name: F.when(F.col("event_type") == kind, F.col("quantity"))
+             for name, kind in (("units_added", "add"), ("units_removed", "remove"))}
+    add_to_totals(delivery, root, "seq", utc_date("ts"),
+                  {"hour_start": floor_time("ts", 3600), "source": F.col("source")}, units)
+
+
+def cart_hourly_totals_refresh(spark: SparkSession, data_dir: str, root: str | None = None
+                               ) -> DataFrame:
+    """Hourly cart totals per channel, kept right as each day's delivery brings late events for
+    earlier hours: the table after the last delivery."""
+    base = root or new_work_dir(spark, "cart_hourly_totals")
+    events = cart_events(spark, data_dir)
+    for day in sorted(r.day for r in events.select(utc_date("arrival_ts").alias("day")).distinct().collect()):
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        add_to_hourly_totals(events.where((F.col("arrival_ts") >= start)
+                                          & (F.col("arrival_ts") < start + dt.timedelta(days=1))), base)
+    return read_totals(spark, base, HOURLY_TOTALS)
+
+
+CART_HOURLY_TOTALS_REFRESH_SQL = """
+SELECT make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour_start, source, count(*) AS events,
+       coalesce(sum(quantity) FILTER (WHERE event_type = 'add'), 0)::BIGINT AS units_added,
+       coalesce(sum(quantity) FILTER (WHERE event_type = 'remove'), 0)::BIGINT AS units_removed,
+       count(DISTINCT arrival_ts::DATE) AS batches
+FROM (SELECT DISTINCT * FROM cart_events) GROUP BY ALL
+"""

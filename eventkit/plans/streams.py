@@ -7,18 +7,23 @@ skipped and state (counts, join buffers, carried totals) continues.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventkit.functions.payloads import payload_schema
+from eventkit.functions.time import floor_time
 from eventkit.plans.cart import ALERT_THRESHOLD
 from eventkit.plans.cart_catalog import tagged_arrivals
+from eventkit.plans.game import play_sessions
 from eventkit.session import new_work_dir
 from eventkit.sources.tables import read_stream, table_path, thresholds
 from eventkit.sources.topics import read_topic
 from eventkit.streaming import jobs
-from eventkit.streaming.runner import append_parquet, read_batches, run_available
+from eventkit.streaming.late import corrected_sink, late_events_sink, newest
+from eventkit.streaming.runner import CarriedTotals, append_parquet, read_batches, run_available
 from eventkit.streaming.topics import decoded_payload_sink, relay_sink, topic_strings
 
 REQUEST_TOPIC = "shop.requests"
@@ -236,6 +241,35 @@ def topic_read_payloads(spark: SparkSession, data_dir: str, root: str | None = N
     return read_batches(spark, f"{root}/sink", PAYLOAD_ROW_SCHEMA)
 
 
+#: When the job that follows the archived topic first starts, unless the caller says otherwise.
+FOLLOW_FROM = dt.datetime(2024, 3, 11, tzinfo=dt.timezone.utc)
+
+
+def topic_follow_payloads(spark: SparkSession, data_dir: str, root: str | None = None,
+                          started: dt.datetime = FOLLOW_FROM, bootstrap_servers: str | None = None,
+                          kafka_options: dict | None = None) -> DataFrame:
+    """Typed payload rows of the messages that reach the request topic after the job has started.
+
+    With brokers, the job starts at the latest offsets. Archived records have no latest offset:
+    there, messages whose broker time is before `started` were in the topic already. Where a job
+    started is kept with its checkpoint, so a restart goes on where the job stopped, whatever
+    `started` then says. Of the new messages, those that cannot be decoded go to a quarantine.
+    """
+    root = _root(spark, "topic_follow_payloads", root)
+    records = read_topic(spark, REQUEST_TOPIC, bootstrap_servers=bootstrap_servers,
+                         records_path=table_path(data_dir, "payload_messages"),
+                         starting_offsets="latest", kafka_options=kafka_options)
+    if not bootstrap_servers:
+        start = CarriedTotals(spark, f"{root}/start", {})
+        if not start.before(1):
+            start.save(0, {"us": (started - dt.datetime.fromtimestamp(0, dt.timezone.utc))
+                           // dt.timedelta(microseconds=1)})
+        records = records.where(F.col("timestamp") >= F.timestamp_micros(F.lit(start.before(1)["us"])))
+    run_available(decoded_payload_sink(records, f"{root}/sink", f"{root}/quarantine",
+                                       f"{root}/checkpoint"))
+    return read_batches(spark, f"{root}/sink", PAYLOAD_ROW_SCHEMA)
+
+
 RELAYED_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()),
                                T.StructField("offset", T.LongType()),
                                T.StructField("value", T.BinaryType())])
@@ -404,3 +438,38 @@ def stream_numbers_parity_running_sums(spark: SparkSession, data_dir: str,
     run_available(jobs.carried_prefix_sink(feed, f"{root}/sink", f"{root}/checkpoint", ["seq"],
                                            measures, finish, chunk=value_chunk("seq", FEED_CHUNK)))
     return read_batches(spark, f"{root}/sink", PARITY_SCHEMA)
+
+
+def stream_cart_late_events(spark: SparkSession, data_dir: str, root: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Cart events per 3-second window on a stream: how many counted, and how many came too late
+    (500 ms of disorder tolerated) and were written to `root`/late with all their columns."""
+    root = _root(spark, "stream_cart_late_events", root)
+    events = _stream(spark, data_dir, "cart_events", max_files)
+    run_available(late_events_sink(events, 3, 0.5, f"{root}/counts", f"{root}/late",
+                                   f"{root}/checkpoint"))
+    counts = read_batches(spark, f"{root}/counts", "window_start timestamp, counted bigint")
+    late = read_batches(spark, f"{root}/late", events.schema).select(
+        floor_time("ts", 3).alias("window_start"), F.lit(0).cast("bigint").alias("counted"),
+        F.lit(1).cast("bigint").alias("late"))
+    both = counts.withColumn("late", F.lit(0).cast("bigint")).union(late)
+    return both.groupBy("window_start").agg(F.sum("counted").alias("counted"), F.sum("late").alias("late")) \
+        .select("window_start", (F.col("window_start") + F.expr("INTERVAL 3 SECONDS")).alias("window_end"),
+                "counted", "late", (F.col("counted") + F.col("late")).alias("events"))
+
+
+PLAY_SESSIONS = ("player_id string, online_seq bigint, online_ts timestamp, "
+                 "offline_ts timestamp, lfg_events bigint, version bigint")
+
+
+def stream_player_play_sessions(spark: SparkSession, data_dir: str, root: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
+    """Closed play sessions on the server-event stream, each written once its offline event has
+    arrived and corrected or withdrawn when late events change it."""
+    root = _root(spark, "stream_player_play_sessions", root)
+    events = _stream(spark, data_dir, "server_events", max_files).select(
+        "seq", "player_id", "event_type", "ts")
+    run_available(corrected_sink(events, "player_id", F.col("event_type") == "online", play_sessions,
+                                 f"{root}/sink", f"{root}/checkpoint"))
+    return newest(read_batches(spark, f"{root}/sink", PLAY_SESSIONS), "online_seq") \
+        .where(F.col("offline_ts").isNotNull())

@@ -3,10 +3,13 @@
 Token sequences form a monoid: two neighbouring pieces of a text can be encoded apart and
 joined. A text is halved until pieces are short, the pieces are encoded, and neighbours are
 joined from the bottom up. A cut may fall inside a word, so a join encodes a window around
-the cut anew. The window grows on each side until it meets a place where a word character is
-followed by a blank or a line feed. The split pattern always ends a match there, whatever
-surrounds it, so all tokens outside the window are those of the whole text. Decoding
-concatenates bytes up the same kind of tree.
+the cut anew. The window grows on each side until it meets a place where a visible character is
+followed by a blank or a line feed, or a letter or digit by a punctuation mark. The split pattern
+always ends a match there, whatever surrounds it, so all tokens outside the window are those of
+the whole text. Decoding concatenates bytes up the same kind of tree.
+
+The pattern looks ahead from every character of white space, which very long runs of it do not
+allow. Such a run is one match but for its last character, so it is encoded apart.
 """
 
 from __future__ import annotations
@@ -26,7 +29,9 @@ from eventkit.llm.common import map_rows
 #: The split pattern that belongs to the rank files.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: A place between two characters where a match of SPLIT ends in any text.
-SETTLED = re.compile(r"(?<=\w)(?=[ \n])")
+SETTLED = re.compile(r"(?<=\S)(?=[ \n])|(?<=[^\W_])(?=[!-/:-@\[-`{-~、。「」！（），．：；？])")
+#: White space as the split pattern has it, in runs that are encoded apart.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 PIECE_CHARS = 2048
 PIECE_TOKENS = 4096
 FIRST_WINDOW = 16
@@ -39,13 +44,18 @@ class ByteBPE:
         import tiktoken
         pairs = (line.split() for line in rank_file.splitlines() if line.strip())
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self._piece = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
-                                        special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._piece, self._match = encoding.encode_ordinary, encoding._encode_single_piece
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._piece_chars = max(1, piece_chars)
 
     def encode(self, text: str) -> list[int]:
-        return self._encode(text, 0, len(text))
+        ids, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last one belongs to what follows
+            ids += self._encode(text, at, run.start()) + self._match(text[run.start():end])
+            at = end
+        return ids + self._encode(text, at, len(text))
 
     def _encode(self, text: str, start: int, end: int) -> list[int]:
         if end - start <= self._piece_chars:

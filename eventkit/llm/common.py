@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventkit.session import new_work_dir, ship_package
@@ -55,6 +55,22 @@ def map_rows(df: DataFrame, columns: dict[str, Column],
     return narrow.mapInArrow(run, target)
 
 
+def bounded_sample(rows: DataFrame, group: str, size: str, most: int, usual_size: int) -> DataFrame:
+    """Of each group at most `most` rows, and texts of `most * usual_size` characters.
+
+    `rows` has an id and the `size` of its text. Texts of the usual size are taken in an order that
+    a hash of the id gives; where there are too few, longer ones follow, the shortest first. A group
+    always gets a row.
+    """
+    order = Window.partitionBy(group).orderBy(
+        F.greatest(F.col(size), F.lit(usual_size)), F.xxhash64("id"), "id")
+    first = rows.withColumn("_turn", F.row_number().over(order)).filter(F.col("_turn") <= most)
+    before = F.coalesce(F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return first.withColumn("_before", before).filter(
+        (F.col("_turn") == 1) | (F.col("_before") + F.col(size) <= most * usual_size)) \
+        .drop("_turn", "_before")
+
+
 def fold(row_id: str, folds: int) -> Column:
     """A row's fold, 0 to folds - 1, from the CRC-32 of its id written as text."""
     return F.crc32(F.col(row_id).cast("string").cast("binary")) % folds

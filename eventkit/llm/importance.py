@@ -92,9 +92,10 @@ def resample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     share = known.agg(F.avg("quality")).first()[0]
     chosen = good.orderBy(F.xxhash64("doc_id")).limit(TARGET_SAMPLE) \
         .select(F.col("doc_id").alias("target_id"))
-    target = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("target_id"), "left_semi")
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    target = texts.join(F.broadcast(chosen), F.col("id") == F.col("target_id"), "left_semi")
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / 2.0 ** 53
-    keyed = saved(importance_weights(docs, target, doc_id, text)
+    keyed = saved(importance_weights(texts, target, "id", "text")
                   .withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))), "weights")
     # Slices of a squashed key are fine where most keys lie and coarse far away.
     slices = F.floor(SLICES * (0.5 - F.atan(F.col("key") / 50) / np.pi))

@@ -12,15 +12,15 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkit.llm import tokens
-from eventkit.llm.common import map_rows
+from eventkit.llm.common import bounded_sample, map_rows
 
 UNKNOWN = "und"
 SLOT_BITS = 16
-#: The sample that the classifiers learn from: texts per language, and the longest one taken.
+#: The sample that the classifiers learn from: texts per language, and their mean length at most.
 SAMPLE_PER_LANGUAGE = 250
 SAMPLE_CHARS = 20_000
 #: Loss by which the second codeword must lie further away.
@@ -38,6 +38,8 @@ class Model(NamedTuple):
 
 def codewords(count: int) -> np.ndarray:
     """A code whose words are far apart: for few languages all splits in two, else random ones."""
+    if count == 1:
+        return np.ones((1, 1), int)
     if count <= 5:
         splits = np.arange(1, max(2, 2 ** (count - 1)))
         return np.array([1 - 2 * (splits >> i & 1) for i in range(count)])
@@ -71,7 +73,7 @@ def fit(texts: list[str], languages: list[str]) -> Model:
         grams, _ = ngrams([t for t, lang in zip(texts, languages, strict=True) if lang == names[i]])
         counts = np.bincount(grams, minlength=shares.shape[1]) + 0.05
         shares[i] = counts / counts.sum()
-    split = [np.log(shares[bit > 0].mean(0) / shares[bit < 0].mean(0)) if (bit < 0).any()
+    split = [np.log(shares[bit > 0].mean(0) / shares[bit < 0].mean(0)) if len(set(bit)) == 2
              else np.zeros(shares.shape[1]) for bit in code.T]
     weights = np.array(split, np.float32).T.copy()
     found, want = margins(texts, weights), code[label]
@@ -97,11 +99,10 @@ def predict(model: Model, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.
 
 def training_sample(docs: DataFrame, learn_from: Column, doc_id: str, text: str,
                     lang: str) -> Model | None:
-    able = docs.filter(learn_from & F.col(lang).isNotNull() & (F.length(text) <= SAMPLE_CHARS)
-                       & F.col(text).rlike(r"\p{L}"))
-    turn = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = able.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang")) \
-        .withColumn("turn", F.row_number().over(turn)).filter(F.col("turn") <= SAMPLE_PER_LANGUAGE)
+    able = docs.filter(learn_from & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+    sizes = able.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"),
+                        F.length(text).alias("size"))
+    chosen = bounded_sample(sizes, "lang", "size", SAMPLE_PER_LANGUAGE, SAMPLE_CHARS)
     ids = [row.id for row in chosen.select("id").collect()]  # a bounded number per language
     rows = able.filter(F.col(doc_id).isin(ids)).select(F.col(text), F.col(lang)).collect()
     return fit([r[0] for r in rows], [r[1] for r in rows]) if rows else None

@@ -84,9 +84,10 @@ TEMPLATES = (
               "version 3"),
     ("lgpl", "gnu lesser general public license"),
     ("mpl-2", "subject to the terms of the mozilla public license [v] [version] {1} 2 0"),
-    ("cc-by-nc", "creative commons attribution noncommercial [sharealike] [noderivatives] {2} "
-                 "international [public] license"),
-    ("cc-by", "creative commons attribution {2} international [public] license"),
+    *[(label, f"creative commons attribution {terms} [4 0] international [public] license")
+      for label, terms in (("cc-by", ""), ("cc-by-sa", "sharealike"), ("cc-by-nd", "noderivatives"),
+                           ("cc-by-nc", "noncommercial"), ("cc-by-nc-sa", "noncommercial sharealike"),
+                           ("cc-by-nc-nd", "noncommercial noderivatives"))],
 )
 
 # A-Z become a-z; every other ASCII character outside 0-9 and a-z separates words.

@@ -2,13 +2,17 @@
 
 Every document is described by a few counts over its whole text. For each share derived from
 them, a quantile sketch per language and source gives the middle half of the documents, and a
-document far outside it is rejected. Sketches merge, and the quartiles of a source are averaged
-with those of its whole language: the more documents a source has, the more its own count.
+document far outside it is rejected. A sketch counts values in buckets whose ends grow by a fixed
+factor. Counts merge by adding, so the same documents give the same thresholds in whatever order
+they come. The quartiles of a source are averaged with those of its whole language: the more
+documents a source has, the more its own count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventkit.llm.common import WORD, saved
@@ -23,6 +27,9 @@ SHARES = {"symbol_share": 0.05, "repeat_share": 0.25, "line_share": 0.4, "word_l
 REACH = 4.0
 #: In a group of so many documents, its own quartiles count as much as its language's.
 EVEN_GROUP = 50
+#: A bucket's upper end is so many times its lower one; values below the least one count as 0.
+BUCKET_GROWTH = 1.02
+LEAST_VALUE = 1e-9
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -77,29 +84,46 @@ def _shares() -> dict[str, Column]:
             "word_length": share("word_chars", "n_words")}
 
 
+def _bucket(value: Column) -> Column:
+    """The sketch's bucket of a share; bucket -1 stands for 0."""
+    return F.when(value < LEAST_VALUE, -1).otherwise(
+        F.floor(F.log(value / LEAST_VALUE) / math.log(BUCKET_GROWTH))).cast("int")
+
+
+def _quartiles(sketch: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows (groups, name, low, high): the values a quarter and three quarters up each sketch."""
+    whole = Window.partitionBy(*groups, "name")
+    up_to = F.sum("n").over(whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0))
+    middle = LEAST_VALUE * F.pow(F.lit(BUCKET_GROWTH), F.col("bucket") + 0.5)
+    value = F.when(F.col("bucket") < 0, 0.0).otherwise(middle)
+    placed = sketch.select(*groups, "name", value.alias("value"), up_to.alias("up_to"),
+                           F.sum("n").over(whole).alias("total"))
+    return placed.groupBy(*groups, "name").agg(*[
+        F.min(F.when(F.col("up_to") >= share * F.col("total"), F.col("value"))).alias(end)
+        for end, share in (("low", 0.25), ("high", 0.75))], F.max("total").alias("total"))
+
+
 def thresholds(counts: DataFrame, even_group: int = EVEN_GROUP, reach: float = REACH) -> DataFrame:
     """Lower and upper limits of every share per (lang, source), from merged sketches."""
-    passed = counts.filter(~failed()).select("lang", "source", *[
-        value.alias(name) for name, value in _shares().items()])
-    groups = passed.groupBy("lang", "source").agg(
-        F.count("*").alias("n"),
-        *[F.kll_sketch_agg_double(name).alias(name) for name in SHARES])
-    languages = groups.groupBy(F.col("lang").alias("whole_lang")).agg(
-        *[F.kll_merge_agg_double(name).alias(f"whole_{name}") for name in SHARES])
-    both = groups.join(languages, F.col("lang").eqNullSafe(F.col("whole_lang")))
-    own = F.col("n") / (F.col("n") + even_group)
-    ends = F.array(F.lit(0.25), F.lit(0.75))
-    quartiles = both.select("lang", "source", *[F.zip_with(
-        F.kll_sketch_get_quantile_double(name, ends),
-        F.kll_sketch_get_quantile_double(f"whole_{name}", ends),
-        lambda group, whole: own * group + (1 - own) * whole).alias(name) for name in SHARES])
-    limits = []
-    for name, least in SHARES.items():
-        low, high = F.get(name, 0), F.get(name, 1)
-        distance = F.greatest(reach * (high - low), F.lit(least))
-        limits += [(low - distance).alias(f"{name}_low"), (high + distance).alias(f"{name}_high")]
-    return quartiles.select(F.col("lang").alias("group_lang"),
-                            F.col("source").alias("group_source"), *limits)
+    values = F.array(*[F.struct(F.lit(name).alias("name"), _bucket(value).alias("bucket"))
+                       for name, value in _shares().items()])
+    sketches = counts.filter(~failed()).select("lang", "source", F.explode(values).alias("v")) \
+        .groupBy("lang", "source", "v.name", "v.bucket").agg(F.count("*").alias("n"))
+    languages = sketches.groupBy("lang", "name", "bucket").agg(F.sum("n").alias("n"))
+    whole = _quartiles(languages, ["lang"]).select(
+        F.col("lang").alias("whole_lang"), F.col("name").alias("whole_name"),
+        F.col("low").alias("whole_low"), F.col("high").alias("whole_high"))
+    both = _quartiles(sketches, ["lang", "source"]).join(
+        whole, F.col("lang").eqNullSafe(F.col("whole_lang")) & (F.col("name") == F.col("whole_name")))
+    own = F.col("total") / (F.col("total") + even_group)
+    low, high = (own * F.col(end) + (1 - own) * F.col(f"whole_{end}") for end in ("low", "high"))
+    least = F.create_map(*[F.lit(x) for pair in SHARES.items() for x in pair])[F.col("name")]
+    distance = F.greatest(reach * (high - low), least)
+    limits = both.select("lang", "source", "name", (low - distance).alias("low"),
+                         (high + distance).alias("high"))
+    return limits.groupBy(F.col("lang").alias("group_lang"), F.col("source").alias("group_source")).agg(*[
+        F.max(F.when(F.col("name") == name, F.col(end))).alias(f"{name}_{end}")
+        for name in SHARES for end in ("low", "high")])
 
 
 def failed() -> Column:

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventkit.llm import tokens
-from eventkit.llm.common import map_rows
+from eventkit.llm.common import bounded_sample, map_rows, saved
 
 SLOT_BITS = 18
 BEGINNINGS = (4, 5, 6, 7)
-#: The labelled documents that the model learns from, per label, and the longest one taken.
+#: The labelled documents that the model learns from, per label, and their mean length at most.
 SAMPLE_PER_LABEL = 1500
 SAMPLE_CHARS = 20_000
 #: A feature labels tokens if it is so many times as frequent in toxic documents.
@@ -142,20 +142,23 @@ def tag(model: Model, texts: list[str]) -> tuple[np.ndarray, list[list[tuple[int
     return 1 / (1 + np.exp(-np.clip(rows @ model.score, -30, 30))), spans
 
 
-def learn(docs: DataFrame, labels: DataFrame, doc_id: str, text: str) -> Model | None:
-    """Fit on the documents with the smallest hashed ids of each label; None without both."""
+def learn(docs: DataFrame, labels: DataFrame, doc_id: str, text: str) -> Model | float:
+    """Fit on a sample of each label's documents; without both labels, the score of all texts."""
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     if not counts.get(0) or not counts.get(1):
-        return None
+        return float(bool(counts.get(1)))
     chosen = {row.doc_id: row.toxic for value in (0, 1) for row in known.filter(
         F.col("toxic") == value).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_PER_LABEL).collect()}
-    rows = docs.filter(F.col(doc_id).isin(list(chosen)) & (F.length(text) <= SAMPLE_CHARS)) \
-        .select(F.col(doc_id), F.col(text)).collect()
-    toxic = np.array([chosen[row[0]] == 1 for row in rows], bool)
+    bad = [doc for doc, toxic in chosen.items() if toxic]
+    found = saved(docs.filter(F.col(doc_id).isin(list(chosen))).select(
+        F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(doc_id).isin(bad).alias("toxic"),
+        F.coalesce(F.length(text), F.lit(0)).alias("size")), "labelled")
+    rows = bounded_sample(found, "toxic", "size", SAMPLE_PER_LABEL, SAMPLE_CHARS).collect()
+    toxic = np.array([row.toxic for row in rows], bool)
     if toxic.all() or not toxic.any():
-        return None
-    return fit([row[1] for row in rows], toxic, counts[1] / (counts[0] + counts[1]))
+        return float(toxic.any())
+    return fit([row.text for row in rows], toxic, counts[1] / (counts[0] + counts[1]))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
@@ -164,7 +167,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
 
     `labels` holds doc_id and toxic (0 or 1) of the documents to learn from; null labels are
     passed over, and of several labels the higher counts. Spans are character offsets of tokens
-    tagged toxic. Null texts score as empty ones. Without labels of both kinds all scores are 0.
+    tagged toxic. Null texts score as empty ones. Where only one label is known, it is every text's
+    score; without labels that is 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn(docs, labels, doc_id, text))
 
@@ -173,7 +177,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
         for batch in batches:
             scores, spans = [], []
             for _, texts in tokens.chunks(batch["text"]):
-                found = tag(model, texts) if model else (np.zeros(len(texts)), [[] for _ in texts])
+                found = tag(model, texts) if isinstance(model, Model) else (
+                    np.full(len(texts), model), [[] for _ in texts])
                 scores += found[0].tolist()
                 spans += [[{"start": a, "end": b} for a, b in places] for places in found[1]]
             yield {"doc_id": batch["doc_id"], "score": scores, "spans": spans}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventkit.llm import components, mixing, near_duplicates, quality_rules, repeated_lines, topk
+from eventkit.llm.common import saved
 
 
 def test_components(spark):
@@ -145,6 +146,27 @@ def test_sources_of_any_size_are_judged_by_their_own_style(spark):
     assert Counter(r.source for r in kept.collect()) == {s: n for s, (n, _) in groups.items()}
 
 
+def test_verdicts_do_not_depend_on_the_order_of_rows(spark):
+    def spread(low, high):
+        return (F.rand(7) * (high - low) + low).cast("long")
+    counts = spark.range(150_000).select(
+        F.col("id").alias("doc_id"), F.lit("en").alias("lang"), (F.col("id") % 7).cast("string").alias("source"),
+        F.lit(1000).cast("long").alias("n_words"), F.exp(F.rand(1) * 3 + 7).cast("long").alias("word_chars"),
+        F.exp(F.rand(2) * 7).cast("long").alias("n_symbols"), F.lit(100).cast("long").alias("n_lines"),
+        spread(0, 90).alias("n_dup_lines"), F.exp(F.rand(3) * 6.3).cast("long").alias("n_repeat_words"))
+    counts = saved(counts, "counts")
+    verdicts = [quality_rules.judged(rows, quality_rules.thresholds(rows)).filter("kept").agg(
+        F.count("*"), F.bit_xor(F.xxhash64("doc_id"))).first()
+        for rows in (counts, counts.repartition(13, F.xxhash64("doc_id", F.lit(1))))]
+    assert verdicts[0] == verdicts[1] and 0 < verdicts[0][0] < 150_000
+    low, high = counts.filter("source = '3'").selectExpr(
+        "percentile(n_symbols / word_chars, array(0.25, 0.75))").first()[0]
+    found = quality_rules.thresholds(counts, even_group=0, reach=0.0).filter("group_source = '3'").first()
+    least = quality_rules.SHARES["symbol_share"]
+    assert abs(found.symbol_share_low + least - low) < 0.02 * low
+    assert abs(found.symbol_share_high - least - high) < 0.02 * high
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(400, 12)).round(2).tolist() * 2  # every vector twice: ties

@@ -70,6 +70,9 @@ def test_licenses_are_told_apart_by_their_whole_wording():
     assert labels(BSD.format(ADVERTISING + NAMES)) == {"bsd-4"}
     assert not labels(BSD.format("3. No use on Sundays."))
     assert labels("It is under the BSD 3-Clause License") == {"bsd-3"}
+    for terms, label in (("", "cc-by"), ("-ShareAlike", "cc-by-sa"), ("-NonCommercial", "cc-by-nc"),
+                         ("-NonCommercial-NoDerivatives", "cc-by-nc-nd")):
+        assert labels(f"Creative Commons Attribution{terms} 4.0 International License") == {label}
 
 
 def test_license_scan(odd_docs, no_docs):
@@ -101,6 +104,18 @@ def test_joined_pieces_equal_the_whole_encoding(codecs, text):
         assert codec.encode(text) == want
 
 
+def test_long_runs_and_unspaced_text(codecs):
+    whole, _ = codecs
+    ours = bpe.ByteBPE(bpe.read_ranks(RANKS))
+    for text in ("a" + " " * 30_000 + "b", "\n \t" * 9000, "x" + "\u3000 " * 700 + "\x1c" * 2000 + " ",
+                 "中文字，漢字。" * 4000, "ab,c_d'll" * 3000):
+        want = whole._piece(text)
+        assert ours.encode(text) == want and whole.encode(text) == want
+    text = " " * 2_000_000 + "end"
+    ids = ours.encode(text)
+    assert ids[-1:] == whole.encode(" end") and ours.decode(ids) == text.encode()
+
+
 def test_tokens_round_trip(odd_docs, no_docs):
     ranks = bpe.read_ranks(RANKS, os.environ["TOKENIZER_DIR"])
     decoded = bpe.decode_documents(bpe.encode_documents(odd_docs, ranks), ranks)
@@ -129,6 +144,15 @@ def test_language_held_out_accuracy(spark, data_root, odd_docs, no_docs):
     assert language.identify_languages(no_docs, F.lit(True)).count() == 0
 
 
+def test_languages_of_one_kind_or_in_long_texts(spark):
+    texts = [("the cat and the dog went home " * 900, "en"), ("der Hund und die Katze gehen heim ", "de")]
+    docs = spark.createDataFrame([(i, *texts[i % 2]) for i in range(20)], "doc_id long, text string, lang string")
+    rows = language.identify_languages(docs, F.lit(True)).collect()
+    assert all(r.lang_pred == texts[r.doc_id % 2][1] and 0 <= r.score <= 1 for r in rows)
+    one = language.identify_languages(docs, F.col("lang") == "en").collect()
+    assert {(r.lang_pred, r.score) for r in one} == {("en", 1.0)}
+
+
 def test_marginals_equal_a_sum_over_all_taggings():
     unary, line, moves = np.array([0.4, -1.0, 2.0, 0.3]), np.array([0, 0, 0, 1]), [-1.0, 0.5, 0.7]
     total, toxic = 0.0, np.zeros(3)
@@ -158,11 +182,24 @@ def test_toxicity_held_out(spark, data_root, odd_docs):
     assert len(none) == odd_docs.count() and {r.score for r in none} == {0.0}
 
 
+def test_toxicity_of_one_label_or_in_long_texts(spark):
+    plain = "some plain words on a line\n" * 900
+    docs = spark.createDataFrame([(i, plain + ("vile blorghead " * 5 if i % 2 else "")) for i in range(40)],
+                                 "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic")
+    rows = toxicity.score_toxicity(docs, labels).collect()
+    assert all((r.score >= 0.5) == bool(r.doc_id % 2) and 0 <= r.score <= 1 for r in rows)
+    for label in (0, 1):
+        found = toxicity.score_toxicity(docs, labels.filter(F.col("toxic") == label)).collect()
+        assert {r.score for r in found} == {float(label)}
+    assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
+
+
 def test_resampling_prefers_the_target(spark, data_root, odd_docs):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     rows = importance.resample(docs, labels).join(labels, "doc_id").collect()
     assert np.mean([r.kept for r in rows if r.quality == 0]) < 0.2
     assert np.mean([r.kept for r in rows if r.quality == 1]) > 0.9
-    odd = importance.resample(odd_docs, labels.limit(0)).collect()
+    odd = importance.resample(odd_docs.withColumn("target_id", F.lit(1)), labels.limit(0)).collect()
     assert all(r.kept for r in odd) and sorted(r["rank"] for r in odd) == list(range(1, 12))

@@ -23,6 +23,7 @@ from eventkit.sources.tables import read_stream, table_path, thresholds
 from eventkit.sources.topics import read_topic
 from eventkit.streaming import jobs
 from eventkit.streaming.late import corrected_sink, late_events_sink, newest
+from eventkit.streaming.reminders import REMINDERS, cart_reminders
 from eventkit.streaming.runner import CarriedTotals, append_parquet, read_batches, run_available
 from eventkit.streaming.topics import decoded_payload_sink, relay_sink, topic_strings
 
@@ -393,9 +394,10 @@ def registrations_per_session_stream(spark: SparkSession, events: DataFrame, roo
                                      ) -> DataFrame:
     """Registrations per activity session (1 s gap) over all players on a server-event
     stream with a one-second watermark; a session is written once it has closed."""
-    out = jobs.session_counts(events.select("seq", "event_type", "ts"), "ts", 1, 1.0,
-                              cond=F.col("event_type") == "registered", name="registrations")
-    return _to_sink(spark, out, root, SESSION_SCHEMA)
+    run_available(jobs.session_sink(events.select("seq", "event_type", "ts"), "ts", 1, 1.0,
+                                    "registrations", F.col("event_type") == "registered",
+                                    f"{root}/sink", f"{root}/checkpoint"))
+    return read_batches(spark, f"{root}/sink", SESSION_SCHEMA)
 
 
 def registrations_sliding_stream(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
@@ -473,3 +475,13 @@ def stream_player_play_sessions(spark: SparkSession, data_dir: str, root: str |
                                  f"{root}/sink", f"{root}/checkpoint"))
     return newest(read_batches(spark, f"{root}/sink", PLAY_SESSIONS), "online_seq") \
         .where(F.col("offline_ts").isNotNull())
+
+
+def stream_cart_reminders(spark: SparkSession, data_dir: str, root: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Reminders of what is left in their carts to shoppers who have been idle for an hour; carts
+    and pending reminders are kept in the checkpoint, and each reminder is written once."""
+    root = _root(spark, "stream_cart_reminders", root)
+    reminders = cart_reminders(_stream(spark, data_dir, "cart_events", max_files), 3600)
+    run_available(append_parquet(reminders, f"{root}/sink", f"{root}/checkpoint"))
+    return spark.read.schema(REMINDERS).parquet(f"{root}/sink")

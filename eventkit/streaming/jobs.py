@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventkit.functions.time import floor_time
-from eventkit.operators import joins
+from eventkit.operators import joins, windows
 from eventkit.operators.prefix import running_aggregate, time_chunk
 from eventkit.session import ship_package
 from eventkit.streaming.runner import (CarriedTotals, batch_folder, foreach_batch, read_batches,
@@ -260,18 +260,51 @@ def processing_time_counts(stream: DataFrame, size_seconds: float) -> DataFrame:
                     "events"))
 
 
-def session_counts(events: DataFrame, ts: str, gap_seconds: float, delay_seconds: float,
-                   cond: Column | None = None, name: str = "events",
-                   keys: Sequence[str] = ()) -> DataFrame:
-    """Rows (or rows meeting `cond`) per event-time session with an inclusive gap; a stream
-    needs a key, so an unkeyed session uses a constant one."""
-    deduped = events.withWatermark(ts, _tolerance(delay_seconds)).dropDuplicates(["seq", ts])
-    group = list(keys) or [F.lit(0).alias("_all")]
-    agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
-    counted = deduped.groupBy(F.session_window(ts, _interval(gap_seconds)).alias("s"), *group).agg(
-        agg.cast("bigint").alias(name))
-    return counted.select(F.col("s.start").alias("session_start"),
-                          F.col("s.end").alias("session_end"), *keys, name)
+def session_sink(events: DataFrame, ts: str, gap_seconds: float, delay_seconds: float, name: str,
+                 cond: Column, sink: str, checkpoint: str, chunk_seconds: float = 60.0):
+    """foreachBatch sink for sessions over all events, with the number of rows meeting `cond`.
+
+    A session ends after a gap of more than `gap_seconds`; it is written once the watermark, the
+    latest event time minus `delay_seconds`, has passed its end. Sessions that are still open are
+    kept beside the checkpoint. A micro-batch finds the sessions of its own events in chunks of
+    event time, and then joins them with the open ones in the same way, so that neither the events
+    nor the sessions of a stream without a key pass through one task.
+    """
+    spark = events.sparkSession
+    gap_us, delay_us = int(gap_seconds * 1_000_000), int(delay_seconds * 1_000_000)
+    schema = f"start timestamp, last timestamp, `{name}` bigint"
+    latest = CarriedTotals(spark, f"{checkpoint}/latest", {"us": 0})
+
+    def numbered(parts: DataFrame) -> DataFrame:
+        """Spans of sessions, with the number of the session that each belongs to."""
+        chunk = time_chunk("start", chunk_seconds)
+        known = running_aggregate(parts, [], ["start", "last"], chunk,
+                                  prior_maxes={"_reached": F.unix_micros("last")})
+        begins = F.coalesce(F.unix_micros("start") - F.col("_reached") > gap_us, F.lit(True))
+        return running_aggregate(known.withColumn("_begins", begins.cast("bigint")), [],
+                                 ["start", "last", F.desc("_begins")], chunk,
+                                 sums={"_session": F.col("_begins")})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        found = windows.session_agg(batch, ts, gap_seconds, [
+            F.max(ts).alias("last"), F.count_if(cond).cast("bigint").alias(name)],
+            chunk_seconds=chunk_seconds).select(F.col("session_start").alias("start"), "last", name)
+        carried = read_version(spark, f"{checkpoint}/open", batch_id, schema)
+        write_batch(numbered(found.union(carried)).groupBy("_session").agg(
+            F.min("start").alias("start"), F.max("last").alias("last"), F.sum(name).alias(name))
+            .drop("_session"), f"{checkpoint}/sessions", batch_id)
+        sessions = read_version(spark, f"{checkpoint}/sessions", batch_id + 1, schema)
+        now = max(latest.before(batch_id)["us"], sessions.agg(F.max(F.unix_micros("last"))).first()[0] or 0)
+        end = F.unix_micros("last") + gap_us
+        closed = end < now - delay_us
+        write_batch(sessions.filter(closed).select(
+            F.col("start").alias("session_start"), F.timestamp_micros(end).alias("session_end"), name),
+            sink, batch_id)
+        write_batch(sessions.filter(~closed), f"{checkpoint}/open", batch_id)
+        latest.save(batch_id, {"us": now})
+
+    in_time = events.withWatermark(ts, _tolerance(delay_seconds)).dropDuplicates(["seq", ts])
+    return foreach_batch(in_time, checkpoint, handle)
 
 
 def purging_firings_sink(events: DataFrame, time_col: str, size_seconds: float, every: int,

@@ -4,10 +4,12 @@ import datetime as dt
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventkit import session
+from eventkit.operators import windows
 from eventkit.streaming import jobs
-from eventkit.streaming.runner import append_parquet, run_available
+from eventkit.streaming.runner import append_parquet, read_batches, run_available
 from tests.conftest import UTC, at
 
 START = dt.datetime(2024, 3, 5, 12, tzinfo=UTC)
@@ -38,6 +40,25 @@ def test_old_events_survive_the_removal_of_copies(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 3
 
 
+def test_sessions_continue_over_micro_batches(spark, scratch):
+    # A gap of exactly one second keeps a session open, and an event a second late joins two.
+    seconds = [0.0, 1.0, 2.5, 4.5, 3.5, 9.0, 9.5, 9.5, 8.5, 30.0, 60.0]
+    stream = _stream(spark, f"{scratch}/in", seconds)
+
+    def run():
+        run_available(jobs.session_sink(stream, "ts", 1, 1.0, "even", F.col("seq") % 2 == 0,
+                                        f"{scratch}/out", f"{scratch}/check", chunk_seconds=2))
+        return sorted((r.session_start, r.session_end, r.even) for r in read_batches(
+            spark, f"{scratch}/out").collect())
+    rows = run()
+    events = spark.read.schema(SCHEMA).parquet(f"{scratch}/in")
+    whole = windows.session_agg(events, "ts", 1, [F.count_if(F.col("seq") % 2 == 0).alias("even")])
+    want = sorted((r.session_start, r.session_end, r.even) for r in whole.collect())
+    assert len(want) == 5 and rows == want[:-1]  # the last one is still open
+    _stream(spark, f"{scratch}/in", [90.0])
+    assert run() == want
+
+
 @pytest.mark.parametrize("master, fails", [("local[4]", False), ("yarn", True),
                                            ("local-cluster[2,1,1024]", True)])
 def test_a_cluster_needs_a_shared_work_folder(master, fails):

@@ -39,10 +39,11 @@ def test_running_counts_never_exchange_events_by_user_alone(spark, data_root):
 def test_no_single_partition_exchange_of_events(spark, data_root):
     for fn in (cart_state.user_event_counts, cart_state.user_history_ttl,
                cart_catalog.cart_catalog_interval_join, game.registrations_per_session):
-        text = plan(fn(spark, f"{data_root}/sf0.001"))
-        for line in text.splitlines():
-            if "Exchange SinglePartition" in line:
-                assert "_chunk" in text, fn.__name__
+        lines = plan(fn(spark, f"{data_root}/sf0.001")).splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:  # what it gathers is aggregated per chunk before
+                below = next(x for x in lines[i + 1:] if "Project" not in x)
+                assert "Aggregate(keys=[_chunk" in below, (fn.__name__, below)
 
 
 def test_expression_operators_run_no_python(spark, data_root):

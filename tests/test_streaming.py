@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from eventkit.operators.lateness import watermark_audit
 from eventkit.plans import cart, cart_catalog, cart_state, game, numbers, streams
+from eventkit.sources.tables import read_table
 from tests.oracle import rows_of_spark
 
 TABLES = ("cart_events", "catalog_events", "server_events", "thresholds", "numbers")
@@ -92,13 +94,24 @@ def test_files_may_arrive_in_any_order(spark, data_root, tmp_path, stream_fn, ba
     assert got == rows_of_spark(batch_fn(spark, str(tmp_path)))
 
 
+def on_time(spark, folder, name, delay):
+    """The seqs of events that are no more than `delay` behind any event that arrived before."""
+    audited = watermark_audit(read_table(spark, folder, name).select("seq", "ts", "arrival_ts"), delay)
+    return {r.seq for r in audited.where("watermark IS NULL OR watermark <= ts").select("seq").collect()}
+
+
 def test_stream_joins_keep_on_time_pairs(spark, replay):
+    cart, views = (on_time(spark, replay, name, 0.5) for name in ("cart_events", "catalog_events"))
     got = rows_of_spark(streams.stream_cart_catalog_interval_join(spark, replay, max_files=1))
     want = rows_of_spark(cart_catalog.cart_catalog_interval_join(spark, replay))
     assert len(set(got)) == len(got) and set(got) <= set(want)
+    sure = {row for row in want if row[0] in cart and row[1] in views}
+    assert len(sure) > len(want) / 2 and sure <= set(got)
     got_w = rows_of_spark(streams.stream_cart_catalog_window_join(spark, replay, max_files=1))
     want_w = rows_of_spark(cart_catalog.cart_catalog_window_join(spark, replay))
+    # Files are cut by arrival, and so are these windows: only those across a cut can lose pairs.
     assert len(set(got_w)) == len(got_w) and set(got_w) <= set(want_w)
+    assert len(got_w) > 0.99 * len(want_w) > 0
 
 
 def test_restart_continues_counts(spark, data_root, tmp_path):

@@ -4,8 +4,8 @@ idempotent, and merging in batches equals one pass."""
 from pyspark.sql import functions as F
 
 from eventkit.operators.tables import insert_new
-from eventkit.plans import cart_tables
-from eventkit.sources.tables import CART_EVENTS, cart_events
+from eventkit.plans import cart_tables, shoppers
+from eventkit.sources.tables import CART_EVENTS, cart_events, read_table
 
 
 def test_dedup_insert_is_idempotent(spark, data_root, scratch):
@@ -42,3 +42,17 @@ def test_state_merge_in_batches_equals_one_pass(spark, data_root, scratch):
     assert sorted(map(tuple, merged.collect())) == one
     again = cart_tables.merge_user_state(parts[1], root)
     assert sorted(map(tuple, again.collect())) == one
+
+
+def test_a_purge_leaves_all_other_rows(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    report = shoppers.inactive_shopper_purge(spark, folder, f"{scratch}/first")
+    gone = report.agg(F.sum("cart_rows"), F.sum("catalog_rows"), F.sum("message_rows")).first()
+    assert gone[0] > 0 and gone[1] > 0
+    for name, deleted in zip(("cart_events", "catalog_events", "payload_messages"), gone):
+        before = read_table(spark, folder, name)
+        after = spark.read.parquet(f"{scratch}/first/{name}")
+        assert after.columns == before.columns
+        assert before.exceptAll(after).count() == deleted == before.count() - after.count()
+        after.write.parquet(f"{scratch}/kept/{name}.parquet")
+    assert shoppers.inactive_shopper_purge(spark, f"{scratch}/kept", f"{scratch}/again").count() == 0

@@ -1,6 +1,6 @@
 """Keyed running state on the shop example, and against brute force on odd tables."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,6 +36,17 @@ def test_running_history_and_type_counts(spark):
     assert by_seq(types, "type_counts")[1] == {"add": 1}
 
 
+def test_type_counts_of_any_number_of_types(spark):
+    rows = [(i, "ab"[i % 3 == 0], f"type {i * i % 1301}" if i % 50 else None, "s", 1, i * 7 // 2)
+            for i in range(3000)]
+    got = running.running_type_counts(cart_events(spark, [*rows, *rows[:9]]), ["user_id"]).collect()
+    counts, want = {"a": Counter(), "b": Counter()}, {}
+    for seq, user, kind, *_ in rows:
+        counts[user].update([kind] if kind else [])
+        want[seq] = dict(counts[user])
+    assert len(got) == len(rows) and {r.seq: r.type_counts for r in got} == want
+
+
 def test_bounded_history_cycles_every_eleven(spark):
     rows = [(i, "u", "add", "s", 1, i) for i in range(1, 14)]
     out = running.bounded_history(cart_events(spark, rows), ["user_id"], limit=10).collect()

@@ -50,8 +50,12 @@ def window_apply(df: DataFrame, ts: str, size_seconds: float,
     """
     w = F.window(ts, _seconds(size_seconds))
     staged = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
+    group_cols = [*keys, "window_start", "window_end"]
+    # A call costs far more than its few rows weigh, so Spark must not merge small partitions:
+    # it does so by their bytes, unless their number is given.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ship_package(df.sparkSession)
-    return staged.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+    return staged.repartition(tasks, *group_cols).groupBy(*group_cols).applyInPandas(fn, schema)
 
 
 class Aggregator:
@@ -75,8 +79,8 @@ def window_aggregate(df: DataFrame, ts: str, size_seconds: float, agg: Aggregato
     """Apply a caller's mergeable aggregate per (keys, tumbling window).
 
     Partial accumulators are built inside each input partition (mapInPandas), so only one
-    small partial per group and task is shuffled; partials are merged per group
-    (applyInPandas) and finished with `result`. `schema` describes result()'s fields.
+    small partial per group and task is shuffled. A group's partials come together in one row, and
+    many groups are merged and finished with `result` at a time. `schema` describes result()'s fields.
     """
     keys = list(keys)
     w = F.window(ts, _seconds(size_seconds))
@@ -97,16 +101,21 @@ def window_aggregate(df: DataFrame, ts: str, size_seconds: float, agg: Aggregato
 
     out_schema = T.StructType([*[staged.schema[c] for c in group_cols], *schema.fields])
 
-    def finish(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for blob in rows["_acc"]:
-            acc = agg.merge(acc, pickle.loads(blob))
-        return pd.DataFrame([{**dict(zip(group_cols, key)), **agg.result(acc)}],
-                            columns=[f.name for f in out_schema.fields])
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            results = []
+            for blobs in batch["_accs"]:
+                acc = agg.create()
+                for blob in blobs:
+                    acc = agg.merge(acc, pickle.loads(blob))
+                results.append(agg.result(acc))
+            done = pd.DataFrame(results, columns=schema.names, index=batch.index)
+            yield pd.concat([batch[group_cols], done], axis=1)
 
     ship_package(df.sparkSession)
     return (staged.mapInPandas(partials, partial_schema)
-            .groupBy(*group_cols).applyInPandas(finish, out_schema))
+            .groupBy(*group_cols).agg(F.collect_list("_acc").alias("_accs"))
+            .mapInPandas(finish, out_schema))
 
 
 class KeyedState:

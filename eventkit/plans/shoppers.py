@@ -7,11 +7,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventkit.functions.time import utc_date
+from eventkit.functions.time import MICROS_PER_DAY, utc_date
+from eventkit.operators.associations import item_associations
+from eventkit.operators.segments import add_segments
+from eventkit.operators.windows import session_ids
 from eventkit.session import new_work_dir
 from eventkit.sources.tables import cart_events, catalog_events, payload_messages
 
 TRENDING = 20
+BASKET_GAP_SECONDS = 30 * 60
+SEGMENTS = 5
 INACTIVE_SINCE = dt.datetime(2024, 3, 11, tzinfo=dt.timezone.utc)
 
 
@@ -104,3 +109,55 @@ SELECT user_id, max(t) AS last_active, sum(cart)::BIGINT AS cart_rows,
 FROM seen WHERE user_id IS NOT NULL GROUP BY user_id
 HAVING max(t) < TIMESTAMP '2024-03-11 00:00:00'
 """
+
+
+def product_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products put into the cart together, with how strongly one goes with the other.
+
+    A basket holds what a shopper adds without a pause of more than 30 minutes."""
+    adds = cart_events(spark, data_dir).where("event_type = 'add' AND sku IS NOT NULL") \
+        .select("seq", "user_id", "sku", "ts")
+    path = new_work_dir(spark, "product_associations") + "/baskets"
+    session_ids(adds, "ts", BASKET_GAP_SECONDS, ["user_id"], chunk_seconds=3600, dedup_on=["seq"],
+                name="basket").select("user_id", "basket", "sku").distinct().write.parquet(path)
+    found = item_associations(spark.read.parquet(path), ["user_id", "basket"], "sku")
+    return found.withColumnsRenamed({"item": "sku", "other": "other_sku", "both": "baskets_both"})
+
+
+PRODUCT_ASSOCIATIONS_SQL = """
+WITH adds AS (
+  SELECT DISTINCT seq, user_id, sku, ts FROM cart_events WHERE event_type = 'add' AND sku IS NOT NULL),
+gaps AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE, true)
+    AS starts FROM adds),
+items AS (
+  SELECT DISTINCT user_id, sku, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY ts) AS basket
+  FROM gaps),
+counts AS (SELECT sku, count(*) AS n FROM items GROUP BY sku),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT user_id, basket FROM items)),
+pairs AS (
+  SELECT a.sku, b.sku AS other_sku, count(*) AS baskets_both
+  FROM items AS a JOIN items AS b USING (user_id, basket) WHERE a.sku <> b.sku GROUP BY ALL)
+SELECT p.sku, other_sku, baskets_both, baskets_both / c.n AS confidence,
+       baskets_both / c.n / (o.n / total.n) AS lift
+FROM pairs AS p JOIN counts AS c ON c.sku = p.sku JOIN counts AS o ON o.sku = other_sku, total
+WHERE baskets_both >= 3 AND baskets_both * 10000 >= total.n
+"""
+
+
+def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of shoppers alike in how recently and how much they changed carts and viewed
+    products. Shoppers without an id have no segment, but their events tell how late it is."""
+    cart = cart_events(spark, data_dir).select("seq", "user_id", "ts", F.lit(True).alias("changed"))
+    views = catalog_events(spark, data_dir).select("seq", "user_id", "ts", F.lit(False).alias("changed"))
+    path = new_work_dir(spark, "shopper_segments") + "/shoppers"
+    cart.union(views).distinct().groupBy("user_id").agg(
+        F.max("ts").alias("last"), F.count_if("changed").alias("cart_changes"),
+        F.count_if(~F.col("changed")).alias("views")).write.parquet(path)
+    seen = spark.read.parquet(path)
+    newest = seen.agg(F.max(F.unix_micros("last"))).first()[0]
+    shoppers = seen.where("user_id IS NOT NULL").select(
+        "user_id", ((F.lit(newest) - F.unix_micros("last")) / MICROS_PER_DAY).alias("days_idle"),
+        "cart_changes", "views")
+    return add_segments(shoppers, {"idle": F.col("days_idle"), "changes": F.log1p("cart_changes"),
+                                   "views": F.log1p("views")}, SEGMENTS)

@@ -12,10 +12,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventkit.operators.prefix import CHUNK, partition_chunks, time_chunk
 from eventkit.operators.windows import _seconds
 from eventkit.session import ship_package
 
@@ -131,29 +132,85 @@ class KeyedState:
 
 def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   process: Callable[[tuple, dict, KeyedState], Iterable[dict]],
-                  schema: T.StructType | str) -> DataFrame:
+                  schema: T.StructType | str,
+                  merge: Callable[[KeyedState, KeyedState], KeyedState] | None = None,
+                  chunk_seconds: float = 86_400.0) -> DataFrame:
     """Run caller code over each key's rows in order, with value, list and map state.
 
     Rows are hash-partitioned by key and sorted by (key, order) inside each partition; the
     processor then streams through Arrow batches, keeping only the current key's state in
     memory. A key's rows are never gathered into one group, so a very busy key costs time
     in its task but not memory. `process(key, row, state)` yields output rows as dicts.
+
+    With `merge`, a busy key is spread over tasks too: its rows are cut into chunks of the first
+    `order` column, which must be a time. `merge(earlier, later)` returns the state after some rows
+    and those that follow, from the states that each part leaves when it starts afresh. Rows are then
+    processed twice, first for the state that a chunk leaves and then from what its key had before.
     """
     keys = list(keys)
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    names = [f.name for f in out_schema.fields]
+    ship_package(df.sparkSession)
+    if merge is None:
+        laid_out = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+        return laid_out.mapInPandas(_processor(keys, keys, process, out_schema.names), out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    part = [*keys, CHUNK]
+    chunked = partition_chunks(df, keys, time_chunk(order[0], chunk_seconds))
+    state_schema = T.StructType([*[chunked.schema[c] for c in part], T.StructField("_state", T.BinaryType())])
+
+    def left(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The state that each chunk leaves when it starts afresh."""
         current, state = None, KeyedState()
         for batch in batches:
-            out = []
+            done = []
             for row in batch.to_dict("records"):
-                key = tuple(row[k] for k in keys)
+                group = tuple(row[c] for c in part)
+                if group != current:
+                    if current is not None:
+                        done.append((*current, pickle.dumps(state)))
+                    current, state = group, KeyedState()
+                del row[CHUNK]
+                for _ in process(group[:-1], row, state):
+                    pass
+            yield pd.DataFrame(done, columns=state_schema.names)
+        if current is not None:
+            yield pd.DataFrame([(*current, pickle.dumps(state))], columns=state_schema.names)
+
+    def before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The state of the key before each chunk."""
+        current, state = None, KeyedState()
+        for batch in batches:
+            starts = []
+            for *key, own in batch[[*keys, "_state"]].itertuples(index=False, name=None):
                 if key != current:
                     current, state = key, KeyedState()
-                out.extend(process(key, row, state))
+                starts.append(pickle.dumps(state))
+                state = merge(state, pickle.loads(own))
+            yield batch.assign(_state=starts)
+
+    starts = chunked.sortWithinPartitions(*part, *order).mapInPandas(left, state_schema) \
+        .repartition(*keys).sortWithinPartitions(*part).mapInPandas(before, state_schema)
+    # Only the first row of a chunk carries the state to Python.
+    first = F.row_number().over(Window.partitionBy(*part).orderBy(*order)) == 1
+    rows = chunked.join(starts, part).withColumn("_state", F.when(first, F.col("_state")))
+    return rows.repartition(*part).sortWithinPartitions(*part, F.col("_state").isNull(), *order) \
+        .mapInPandas(_processor(part, keys, process, out_schema.names), out_schema)
+
+
+def _processor(group: Sequence[str], keys: Sequence[str], process: Callable, names: Sequence[str]
+               ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Process rows sorted by `group`, whose first row can bring the state to start from."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, KeyedState()
+        for batch in batches:
+            out = []
+            for row in batch.to_dict("records"):
+                start = row.pop("_state", None)
+                found = tuple(row[c] for c in group)
+                if found != current:
+                    current, state = found, pickle.loads(start) if start else KeyedState()
+                row.pop(CHUNK, None)
+                out.extend(process(found[:len(keys)], row, state))
             yield pd.DataFrame(out, columns=names)
 
-    ship_package(df.sparkSession)
-    laid_out = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return laid_out.mapInPandas(run, out_schema)
+    return run

@@ -50,15 +50,26 @@ def cart_session_processor(key: tuple, row: dict, state: custom.KeyedState):
            "type_counts": json.dumps(state.entries, sort_keys=True)}
 
 
+def merged_cart_sessions(earlier: custom.KeyedState, later: custom.KeyedState) -> custom.KeyedState:
+    """State of `cart_session_processor` after the rows of both."""
+    both = custom.KeyedState()
+    both.value = (earlier.value or 0) + (later.value or 0)
+    both.items = (earlier.items + later.items)[-RECENT_SKUS:]
+    both.entries = {kind: earlier.entries.get(kind, 0) + later.entries.get(kind, 0)
+                    for kind in {**earlier.entries, **later.entries}}
+    return both
+
+
 def custom_keyed_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Caller code over each user's distinct cart events in arrival order, with value, list
-    and map state: running count, last three SKUs and per-type counts (as JSON text)."""
+    and map state: running count, last three SKUs and per-type counts (as JSON text). The state can
+    be merged, so a busy user's days are processed by different tasks."""
     events = (cart_events(spark, data_dir)
               .select("seq", "user_id", "event_type", "sku", "arrival_ts").distinct())
     schema = ("seq bigint, user_id string, event_count bigint, recent_skus array<string>, "
               "type_counts string")
     return custom.keyed_process(events, ["user_id"], ["arrival_ts", "seq"],
-                                cart_session_processor, schema)
+                                cart_session_processor, schema, merge=merged_cart_sessions)
 
 
 def window_roster(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:

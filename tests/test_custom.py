@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from eventkit.operators import custom, running, transforms, windows
 from eventkit.plans import custom_jobs
+from eventkit.sources.tables import cart_events as table_of_cart_events
 from tests.fixtures import cart_events, game_events
 
 
@@ -36,6 +37,24 @@ def test_keyed_process_equals_running_count(spark):
     assert got[6][1] == ["s3", "s1", "s5"]
 
 
+def test_merged_state_equals_one_pass(spark, data_root):
+    events = table_of_cart_events(spark, f"{data_root}/odd").select(
+        "seq", "user_id", "event_type", "sku", "arrival_ts").distinct()
+    schema = "seq bigint, user_id string, event_count bigint, recent_skus array<string>, type_counts string"
+    how = (["user_id"], ["arrival_ts", "seq"], custom_jobs.cart_session_processor, schema)
+    once = sorted(map(repr, custom.keyed_process(events, *how).collect()))
+    busiest = events.groupBy("user_id").count().orderBy(F.desc("count")).first().user_id
+    merged = custom.keyed_process(events, *how, merge=custom_jobs.merged_cart_sessions, chunk_seconds=7200)
+    assert sorted(map(repr, merged.collect())) == once
+    tasks = merged.where(F.col("user_id") == busiest).select(F.spark_partition_id()).distinct()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert tasks.count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert custom.keyed_process(events.limit(0), *how, merge=custom_jobs.merged_cart_sessions).count() == 0
+
+
 def test_window_apply_and_aggregate(spark):
     df = game_events(spark)
     schema = ("event_type string, window_start timestamp, window_end timestamp, events bigint, "

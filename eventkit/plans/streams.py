@@ -22,6 +22,7 @@ from eventkit.session import new_work_dir
 from eventkit.sources.tables import read_stream, table_path, thresholds
 from eventkit.sources.topics import read_topic
 from eventkit.streaming import jobs
+from eventkit.streaming.histories import histories, type_counts
 from eventkit.streaming.late import corrected_sink, late_events_sink, newest
 from eventkit.streaming.reminders import REMINDERS, cart_reminders
 from eventkit.streaming.runner import CarriedTotals, append_parquet, read_batches, run_available
@@ -324,47 +325,31 @@ def server_events_per_type_stream(spark: SparkSession, events: DataFrame, root:
         "window_start timestamp, window_end timestamp, event_type string, events bigint"))
 
 
-HISTORY_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
-                               T.StructField("user_id", T.StringType()),
-                               T.StructField("history", T.ArrayType(T.LongType())),
-                               T.StructField("history_size", T.IntegerType())])
-TYPE_COUNTS_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
-                                   T.StructField("user_id", T.StringType()),
-                                   T.StructField("type_counts",
-                                                 T.MapType(T.StringType(), T.LongType()))])
-
-
-def _keyed_stream(spark: SparkSession, data_dir: str, name: str, root: str | None,
-                  max_files: int | None, process, schema: T.StructType,
-                  columns=("seq", "user_id", "event_type", "arrival_ts")) -> DataFrame:
-    root = _root(spark, name, root)
-    events = jobs.drop_copies(_stream(spark, data_dir, "cart_events", max_files).select(*columns))
-    out = jobs.keyed_process_stream(events, "user_id", ["arrival_ts", "seq"], process, schema)
-    return _to_sink(spark, out, root, schema)
+def _arrivals(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
+    events = _stream(spark, data_dir, "cart_events", max_files)
+    return jobs.drop_copies(events.select("seq", "user_id", "event_type", "arrival_ts"))
 
 
 def stream_user_histories(spark: SparkSession, data_dir: str, root: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """Each cart event with its user's full history so far, kept as list state on a stream."""
-    out = _keyed_stream(spark, data_dir, "stream_user_histories", root, max_files,
-                        jobs.history_processor(), HISTORY_SCHEMA)
-    return out.select("seq", "user_id", "history")
+    out = histories(_arrivals(spark, data_dir, max_files), "user_id").drop("history_size")
+    return _to_sink(spark, out, _root(spark, "stream_user_histories", root), out.schema)
 
 
 def stream_user_type_counts(spark: SparkSession, data_dir: str, root: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Each cart event with its user's per-type counts so far, kept as map state on a stream."""
-    return _keyed_stream(spark, data_dir, "stream_user_type_counts", root, max_files,
-                         jobs.type_count_processor(), TYPE_COUNTS_SCHEMA)
+    out = type_counts(_arrivals(spark, data_dir, max_files), "user_id", "event_type")
+    return _to_sink(spark, out, _root(spark, "stream_user_type_counts", root), out.schema)
 
 
 def stream_user_bounded_history_ttl(spark: SparkSession, data_dir: str, root: str | None = None,
                                     max_files: int | None = None) -> DataFrame:
     """Each cart event with its user's history whose entries expire one hour after arrival and
     which is emptied after holding more than ten, kept as list state on a stream."""
-    return _keyed_stream(spark, data_dir, "stream_user_bounded_history_ttl", root, max_files,
-                         jobs.history_processor(limit=10, ttl_us=3600 * 1_000_000),
-                         HISTORY_SCHEMA)
+    out = histories(_arrivals(spark, data_dir, max_files), "user_id", limit=10, ttl_seconds=3600)
+    return _to_sink(spark, out, _root(spark, "stream_user_bounded_history_ttl", root), out.schema)
 
 
 PURGING_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),

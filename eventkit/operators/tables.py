@@ -6,8 +6,10 @@ Every merge is idempotent: merging a batch that was already merged adds nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,16 +17,27 @@ from eventkit.session import work_root
 from eventkit.sources import files
 
 
+def _touched(batch: DataFrame, columns: Sequence[str], most: int) -> Column:
+    """A condition on partition columns alone that holds for every partition with rows of `batch`."""
+    values = batch.select(*columns).distinct().limit(most + 1).collect()
+    if len(values) <= most:
+        return reduce(or_, (reduce(and_, (F.col(c).eqNullSafe(F.lit(v[c])) for c in columns))
+                            for v in values), F.lit(False))
+    ends = batch.agg(*(end(c).alias(f"{end.__name__}_{c}") for c in columns for end in (F.min, F.max))).first()
+    return reduce(and_, (F.col(c).isNull() | F.col(c).between(ends[f"min_{c}"], ends[f"max_{c}"])
+                         for c in columns))
+
+
 def insert_new(batch: DataFrame, path: str, key: Sequence[str], schema: T.StructType,
-               partition_by: Sequence[str] = (), max_pruned_partitions: int = 10_000,
+               partition_by: Sequence[str] = (), max_listed_partitions: int = 1000,
                exact_copies: bool = False) -> DataFrame:
     """Append the rows of `batch` whose key is not yet in the table at `path`.
 
     The batch is de-duplicated on the key, then anti-joined with the table's key columns
     (only those are read). When the table is partitioned by columns that are a function of
     the row (such as the event date), a stored copy of a row can only be in the batch's own
-    partitions, so only those are read: their values are collected first (at most
-    `max_pruned_partitions`, else the whole table is read). With `exact_copies` (rows sharing
+    partitions, so only those are read. Up to `max_listed_partitions` of them are named one by
+    one; of more, the partitions from the least to the greatest value are read. With `exact_copies` (rows sharing
     a key are identical), the batch is de-duplicated by a hash-based distinct. Returns the
     rows that were new.
     """
@@ -33,16 +46,7 @@ def insert_new(batch: DataFrame, path: str, key: Sequence[str], schema: T.Struct
     if files.exists(spark, path):
         existing = spark.read.schema(schema).parquet(path)
         if partition_by:
-            values = (fresh.select(*partition_by).distinct()
-                      .limit(max_pruned_partitions + 1).collect())
-            if len(values) <= max_pruned_partitions:
-                cond = F.lit(False)
-                for v in values:
-                    match = F.lit(True)
-                    for c in partition_by:
-                        match = match & (F.col(c).eqNullSafe(F.lit(v[c])))
-                    cond = cond | match
-                existing = existing.where(cond)
+            existing = existing.where(_touched(fresh, partition_by, max_listed_partitions))
         fresh = fresh.join(existing.select(*key), list(key), "left_anti")
     if partition_by:
         # Cluster rows by partition value so each partition is written by few tasks (busy

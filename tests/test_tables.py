@@ -1,7 +1,9 @@
 """Written tables: de-duplicated inserts, validated ingest and per-user state merges are
 idempotent, and merging in batches equals one pass."""
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventkit.operators.tables import insert_new
 from eventkit.plans import cart_tables, shoppers
@@ -19,6 +21,23 @@ def test_dedup_insert_is_idempotent(spark, data_root, scratch):
     assert again.exceptAll(events).count() == 0
 
 
+@pytest.mark.parametrize("listed", [1, 100])
+def test_partitioned_insert_finds_stored_rows(spark, scratch, listed):
+    """Whether partitions are named or taken as a range, with one that has no value."""
+    schema = "seq bigint, day string, shop int"
+    rows = [(1, "a", 1), (2, "b", None), (3, None, 2), (4, "c", 3), (5, "d", 1)]
+
+    def insert(some):
+        return insert_new(spark.createDataFrame(some, schema), scratch + "/t", ["seq"],
+                          T.StructType.fromDDL(schema), ["day", "shop"], listed)
+
+    insert(rows[:4])
+    insert(rows[1:])
+    insert(rows[2:3])
+    stored = spark.read.schema(schema).parquet(scratch + "/t").select("seq", "day", "shop")
+    assert sorted(map(tuple, stored.collect())) == rows
+
+
 def test_ingest_twice_changes_nothing(spark, data_root, scratch):
     raw = cart_events(spark, f"{data_root}/odd")
     table = cart_tables.ingest_cart_events(raw, f"{scratch}/t", f"{scratch}/q")

@@ -39,3 +39,11 @@ def test_reminders_equal_a_replay(spark, data_root, tmp_path, parts):
     split_by_arrival(f"{data_root}/odd", source, parts)
     got = rows_of_spark(streams.stream_cart_reminders(spark, source, root=root, max_files=1))
     assert len(want) > 100 and got == want
+
+
+def test_reminders_in_a_session_with_default_settings(spark, data_root, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution."
+                   "streaming.state.HDFSBackedStateStoreProvider")
+    got = rows_of_spark(streams.stream_cart_reminders(plain, f"{data_root}/odd", root=str(tmp_path)))
+    assert got == replayed(cart_events(spark, f"{data_root}/odd").collect())

@@ -80,6 +80,16 @@ def test_stream_equals_batch_over_many_batches(spark, replay, stream_fn, batch_f
     assert got == want
 
 
+@pytest.mark.parametrize("stream_fn,batch_fn", [
+    (streams.stream_user_histories, cart_state.user_histories),
+])
+def test_keyed_state_in_a_session_with_default_settings(spark, replay, stream_fn, batch_fn):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution."
+                   "streaming.state.HDFSBackedStateStoreProvider")
+    assert rows_of_spark(stream_fn(plain, replay)) == rows_of_spark(batch_fn(spark, replay))
+
+
 @pytest.mark.parametrize("stream_fn,batch_fn", [
     (streams.stream_user_event_counts, cart_state.user_event_counts),
     (streams.resumable_high_quantity_counts, cart_state.high_quantity_counts),

@@ -36,6 +36,20 @@ def test_running_history_and_type_counts(spark):
     assert by_seq(types, "type_counts")[1] == {"add": 1}
 
 
+def test_long_histories_are_not_sorted_row_by_row(spark):
+    rows = [(i, "ab"[i % 7 == 0], "add", "s", 1, i * 31 % 2500) for i in range(2500)]
+    out = running.running_history(cart_events(spark, [*rows, *rows[:9]]), ["user_id"])
+    want, so_far = {}, defaultdict(list)
+    for seq, user, *_, second in sorted(rows, key=lambda r: (r[-1], r[0])):
+        so_far[user].append(seq)
+        want[seq] = list(so_far[user])
+    got = out.collect()
+    assert len(got) == len(rows) and {r.seq: r.history for r in got} == want
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    top = plan[:plan.index("Generate posexplode")]  # what works on rows with their lists
+    assert "Join" not in top and "Window" not in top and "Sort" not in top
+
+
 def test_type_counts_of_any_number_of_types(spark):
     rows = [(i, "ab"[i % 3 == 0], f"type {i * i % 1301}" if i % 50 else None, "s", 1, i * 7 // 2)
             for i in range(3000)]

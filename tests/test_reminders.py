@@ -7,6 +7,7 @@ import pytest
 
 from eventkit.plans import streams
 from eventkit.sources.tables import cart_events
+from tests import fixtures
 from tests.oracle import rows_of_spark
 from tests.test_streaming import split_by_arrival
 
@@ -41,9 +42,12 @@ def test_reminders_equal_a_replay(spark, data_root, tmp_path, parts):
     assert len(want) > 100 and got == want
 
 
-def test_reminders_in_a_session_with_default_settings(spark, data_root, tmp_path):
+def test_reminders_in_a_session_with_default_settings(spark, tmp_path):
+    rows = [(1, "a", "add", "s1", 2, 0), (2, "b", "add", "s1", 1, 1), (3, "a", "add", "s2", 1, 3),
+            (4, "b", "remove", "s1", 1, 5), (5, "a", "remove", "s1", 2, 9), (6, "c", "add", "s1", 1, 12)]
+    fixtures.cart_events(spark, rows, hours=True).write.parquet(f"{tmp_path}/in/cart_events.parquet")
     plain = spark.newSession()
     plain.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution."
                    "streaming.state.HDFSBackedStateStoreProvider")
-    got = rows_of_spark(streams.stream_cart_reminders(plain, f"{data_root}/odd", root=str(tmp_path)))
-    assert got == replayed(cart_events(spark, f"{data_root}/odd").collect())
+    got = rows_of_spark(streams.stream_cart_reminders(plain, f"{tmp_path}/in", root=f"{tmp_path}/job"))
+    assert len(got) == 4 and got == replayed(cart_events(spark, f"{tmp_path}/in").collect())

@@ -11,6 +11,7 @@ import pytest
 from eventkit.operators.lateness import watermark_audit
 from eventkit.plans import cart, cart_catalog, cart_state, game, numbers, streams
 from eventkit.sources.tables import read_table
+from tests import fixtures
 from tests.oracle import rows_of_spark
 
 TABLES = ("cart_events", "catalog_events", "server_events", "thresholds", "numbers")
@@ -85,11 +86,14 @@ def test_stream_equals_batch_over_many_batches(spark, replay, stream_fn, batch_f
     (streams.stream_user_type_counts, cart_state.user_type_counts),
     (streams.stream_user_bounded_history_ttl, cart_state.user_bounded_history_ttl),
 ])
-def test_keyed_state_in_a_session_with_default_settings(spark, replay, stream_fn, batch_fn):
+def test_keyed_state_in_a_session_with_default_settings(spark, tmp_path, stream_fn, batch_fn):
+    rows = [(i, "ab"[i % 3 == 0], ("add", "remove")[i % 2], "s", 1, i * 60) for i in range(90)]
+    fixtures.cart_events(spark, rows).write.parquet(f"{tmp_path}/cart_events.parquet")
     plain = spark.newSession()
     plain.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution."
                    "streaming.state.HDFSBackedStateStoreProvider")
-    assert rows_of_spark(stream_fn(plain, replay)) == rows_of_spark(batch_fn(spark, replay))
+    assert rows_of_spark(stream_fn(plain, str(tmp_path))) == rows_of_spark(
+        batch_fn(spark, str(tmp_path)))
 
 
 @pytest.mark.parametrize("stream_fn,batch_fn", [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventkit.operators import running
 from eventkit.operators.prefix import running_aggregate, time_chunk, value_chunk
+from eventkit.session import PARTITION_SETTINGS, apply_partition_conf
 from tests.fixtures import cart_events, numbers
 
 
@@ -169,3 +170,18 @@ def test_hot_user_is_spread_over_tasks(spark):
     assert max(r["count"] for r in sizes) < 0.35 * 1000
     counts = running.running_count(df, ["user_id"], chunk_seconds=600).where(F.col("user_id") == "hot")
     assert sorted(r.event_count for r in counts.collect()) == list(range(1, 1001))
+
+
+def test_shuffles_are_cut_by_size_unless_the_session_says_how(spark):
+    def tasks(**named):
+        own = spark.newSession()
+        own.conf.set("spark.sql.shuffle.partitions", "2")
+        for key in PARTITION_SETTINGS:
+            own.conf.unset(key)
+        for key, value in named.items():
+            own.conf.set(f"spark.sql.adaptive.{key}", value)
+        apply_partition_conf(own)
+        return own.range(3_000_000).repartition("id").select(F.spark_partition_id()).distinct().count()
+
+    assert tasks(advisoryPartitionSizeInBytes="1m") > 4
+    assert tasks(**{"coalescePartitions.initialPartitionNum": "2"}) == 2

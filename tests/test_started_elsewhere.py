@@ -20,7 +20,8 @@ print("rows", getattr(streams, sys.argv[3])(spark, sys.argv[2]).count())
 
 
 @pytest.mark.parametrize("query, rows", [("stream_cart_reminders", 2), ("stream_user_histories", 3),
-                                         ("stream_user_type_counts", 3)])
+                                         ("stream_user_type_counts", 3),
+                                         ("stream_user_bounded_history_ttl", 3)])
 def test_processors_load_where_the_library_cannot_be_imported(spark, tmp_path, query, rows):
     events = [(1, "a", "add", "s1", 2, 0), (2, "b", "add", "s1", 1, 1), (3, "a", "add", "s2", 1, 3)]
     fixtures.cart_events(spark, events, hours=True).write.parquet(f"{tmp_path}/in/cart_events.parquet")

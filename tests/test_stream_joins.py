@@ -10,6 +10,7 @@ from tests.oracle import rows_of_spark
 
 @pytest.mark.parametrize("stream_fn, batch_fn, left_open", [
     (streams.stream_cart_catalog_interval_join, cart_catalog.cart_catalog_interval_join, {6, 7, 8}),
+    (streams.stream_cart_catalog_window_join, cart_catalog.cart_catalog_window_join, {3, 4, 5, 6, 7, 8}),
 ])
 def test_pairs_over_micro_batches(spark, tmp_path, stream_fn, batch_fn, left_open):
     # Events of seconds 2, 3 and 9 come again with the next file, as redelivered copies do.

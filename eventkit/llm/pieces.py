@@ -14,7 +14,8 @@ import functools
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 #: The table is emptied between texts when its words have more characters than this.
 TABLE_CHARS = 4_000_000
+#: Texts are cut into words together until they have more characters than this.
+GROUP_CHARS = 1_000_000
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -52,16 +55,30 @@ class MarkedWordPieces:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text between the ids of its begin and end."""
-        words = MARKED_WORD.findall(self._model.normalize(text))
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """What `encode` gives for each text. A call of the model costs as much as many words, so
+        the new words of several texts share one."""
+        group, chars = [], 0
+        for text in texts:
+            group.append(MARKED_WORD.findall(self._model.normalize(text)))
+            chars += len(text)
+            if chars > GROUP_CHARS:
+                yield from self._looked_up(group)
+                group, chars = [], 0
+        yield from self._looked_up(group)
+
+    def _looked_up(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         if self._chars > self._table_chars:
             self._forget()
-        new = [word for word in set(words) if word not in self._table]
+        new = [word for word in set(chain.from_iterable(group)) if word not in self._table]
         ids = self._model.encode([word[1:] for word in new], num_threads=1)
         self._table.update(zip(new, map(_packed, ids)))
         self._chars += sum(map(len, new))
-        return np.frombuffer(b"".join([_packed([self._model.bos_id()]),
-                                       *map(self._table.__getitem__, words),
-                                       _packed([self._model.eos_id()])]), np.int32)
+        begin, end = _packed([self._model.bos_id()]), _packed([self._model.eos_id()])
+        for words in group:
+            yield np.frombuffer(b"".join([begin, *map(self._table.__getitem__, words), end]), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         return self._model.decode(ids)
@@ -89,7 +106,7 @@ def encode_documents(docs: DataFrame, model: bytes, doc_id: str = "doc_id",
     def rows(batches: Iterator[dict]) -> Iterator[dict]:
         codec = _codec(shared.value)
         for batch in batches:
-            yield {"doc_id": batch["doc_id"], "ids": [codec.encode(t or "") for t in batch["text"]]}
+            yield {"doc_id": batch["doc_id"], "ids": list(codec.encode_all(t or "" for t in batch["text"]))}
 
     return map_rows(docs, {"doc_id": F.col(doc_id), "text": F.col(text)}, rows,
                     "doc_id long, ids array<int>")

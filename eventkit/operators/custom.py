@@ -41,31 +41,56 @@ def process_rows(df: DataFrame, setup: Callable[[], Callable[[pd.DataFrame], pd.
 
 
 def window_apply(df: DataFrame, ts: str, size_seconds: float,
-                 fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
+                 fn: Callable[[tuple, list[dict]], Iterable[dict]], schema: T.StructType | str,
                  keys: Sequence[str] = ()) -> DataFrame:
     """Run a caller function on each (keys, tumbling window) with all of its rows.
 
-    `fn(key, rows)` gets the key values followed by window_start and window_end, and a
-    pandas frame of the window's rows. One window of one key is one group, bounded by the
-    window size.
+    `fn(key, rows)` gets the key values followed by window_start and window_end, and the window's
+    rows as dicts, and gives output rows as dicts. A task reads many windows in one batch: most hold
+    a few rows, and a frame for each would cost far more than they do. Only one window of one key is
+    held at a time beside the batch.
     """
+    out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     w = F.window(ts, _seconds(size_seconds))
     staged = df.withColumn("window_start", w.start).withColumn("window_end", w.end)
     group_cols = [*keys, "window_start", "window_end"]
     # A call costs far more than its few rows weigh, so Spark must not merge small partitions:
     # it does so by their bytes, unless their number is given.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.row_number().over(Window.partitionBy(*group_cols).orderBy(ts)) == 1
+    laid_out = staged.repartition(tasks, *group_cols).withColumn("_first", first) \
+        .sortWithinPartitions(*group_cols, F.desc("_first"))
+
+    def results(rows: list[dict]) -> Iterable[dict]:
+        return fn(tuple(rows[0][c] for c in group_cols), rows)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, done = [], []
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                if row.pop("_first") and rows:
+                    done.extend(results(rows))
+                    rows = []
+                rows.append(row)
+            if done:
+                yield pd.DataFrame(done, columns=out_schema.names)
+                done = []
+        if rows:
+            done.extend(results(rows))
+        if done:
+            yield pd.DataFrame(done, columns=out_schema.names)
+
     ship_package(df.sparkSession)
-    return staged.repartition(tasks, *group_cols).groupBy(*group_cols).applyInPandas(fn, schema)
+    return laid_out.mapInPandas(run, out_schema)
 
 
 class Aggregator:
-    """A mergeable aggregate: create an accumulator, add rows, merge partials, finish."""
+    """A mergeable aggregate: create an accumulator, add a row (a dict), merge partials, finish."""
 
     def create(self) -> Any:
         raise NotImplementedError
 
-    def add(self, acc: Any, rows: pd.DataFrame) -> Any:
+    def add(self, acc: Any, row: dict) -> Any:
         raise NotImplementedError
 
     def merge(self, a: Any, b: Any) -> Any:
@@ -93,9 +118,9 @@ def window_aggregate(df: DataFrame, ts: str, size_seconds: float, agg: Aggregato
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for batch in batches:
-            for key, rows in batch.groupby(group_cols, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                accs[key] = agg.add(accs[key] if key in accs else agg.create(), rows)
+            for row in batch.to_dict("records"):
+                key = tuple(row[c] for c in group_cols)
+                accs[key] = agg.add(accs[key] if key in accs else agg.create(), row)
         if accs:
             yield pd.DataFrame([(*k, pickle.dumps(a)) for k, a in accs.items()],
                                columns=[*group_cols, "_acc"])

@@ -72,12 +72,13 @@ def custom_keyed_function(spark: SparkSession, data_dir: str) -> DataFrame:
                                 cart_session_processor, schema, merge=merged_cart_sessions)
 
 
-def window_roster(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def window_roster(key: tuple, rows: list[dict]):
     """Per window and event type: events, distinct players, first and last event time."""
     event_type, start, end = key
-    return pd.DataFrame([{"event_type": event_type, "window_start": start, "window_end": end,
-                          "events": len(rows), "players": int(rows["player_id"].nunique()),
-                          "first_ts": rows["ts"].min(), "last_ts": rows["ts"].max()}])
+    times = [row["ts"] for row in rows]
+    yield {"event_type": event_type, "window_start": start, "window_end": end, "events": len(rows),
+           "players": len({row["player_id"] for row in rows} - {None}),
+           "first_ts": min(times), "last_ts": max(times)}
 
 
 class RegistrationShare(custom.Aggregator):
@@ -86,8 +87,8 @@ class RegistrationShare(custom.Aggregator):
     def create(self):
         return (0, 0)
 
-    def add(self, acc, rows):
-        return (acc[0] + len(rows), acc[1] + int((rows["event_type"] == "registered").sum()))
+    def add(self, acc, row):
+        return (acc[0] + 1, acc[1] + int(row["event_type"] == "registered"))
 
     def merge(self, a, b):
         return (a[0] + b[0], a[1] + b[1])

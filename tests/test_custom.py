@@ -71,3 +71,19 @@ def test_window_apply_and_aggregate(spark):
     regs = windows.tumbling_count_if(df, "ts", 3, F.col("event_type") == "registered", "r")
     assert sorted((r.window_start, r.registrations) for r in agg.collect()) == \
         sorted((r.window_start, r.r) for r in regs.collect())
+
+
+def test_a_window_function_gets_whole_windows_from_small_batches(spark):
+    rows = [(n, None if n % 2 else 7, n // 8 * 3) for n in range(24)]
+    df = spark.createDataFrame(rows, "n long, k long, at long").withColumn("ts", F.timestamp_seconds("at"))
+
+    def numbers(key, rows):
+        yield {"k": None if pd.isna(key[0]) else key[0], "numbers": sorted(row["n"] for row in rows)}
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        out = custom.window_apply(df, "ts", 3, numbers, "k long, numbers array<long>", keys=["k"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.numbers, r.k) for r in out) == sorted(
+        ([n for n, k, at in rows if (k, at) == group], group[0]) for group in {row[1:] for row in rows})

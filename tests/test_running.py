@@ -185,3 +185,17 @@ def test_shuffles_are_cut_by_size_unless_the_session_says_how(spark):
 
     assert tasks(advisoryPartitionSizeInBytes="1m") > 4
     assert tasks(**{"coalescePartitions.initialPartitionNum": "2"}) == 2
+
+
+def test_tables_are_read_in_small_parts_unless_the_session_says_how(spark, scratch):
+    spark.range(6_000_000).select(F.xxhash64("id").alias("h")).coalesce(1).write \
+        .option("parquet.block.size", 4 << 20).parquet(f"{scratch}/table")
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.minPartitionNum", "1")  # else the number of cores decides
+    for key in PARTITION_SETTINGS:
+        own.conf.unset(key)
+    apply_partition_conf(own)
+    assert own.read.parquet(f"{scratch}/table").rdd.getNumPartitions() >= 3
+    own.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    apply_partition_conf(own)
+    assert own.read.parquet(f"{scratch}/table").rdd.getNumPartitions() == 1
